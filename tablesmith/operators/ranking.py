@@ -30,9 +30,10 @@ def ranks(
     many tasks instead of landing in one.
     """
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    numbered = row_positions(df, by, [order, *tie_break], out=row_out)
+    slice_on = -F.col(value) if descending else F.col(value)
+    numbered = row_positions(df, by, [order, *tie_break], slice_on, out=row_out)
     firsts = numbered.groupBy(*by, value).agg(F.min(row_out).alias(rank_out))
-    dense = row_positions(firsts, by, [order], out=dense_out)
+    dense = row_positions(firsts, by, [order], slice_on, out=dense_out)
     keys = [*by, value]
     dense = dense.select(*[F.col(k).alias(f"_d_{k}") for k in keys], rank_out, dense_out)
     cond = [numbered[k].eqNullSafe(dense[f"_d_{k}"]) for k in keys]

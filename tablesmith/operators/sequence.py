@@ -2,12 +2,23 @@
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
 a key holding a third of the table becomes a third of the job in one task.
-These operators range-partition on ``(key, order)`` instead: Spark samples
-the data and cuts even a single hot key into many slices.  Each slice is
-sorted, rows get their in-slice index from ``monotonically_increasing_id``
-(which counts rows in partition order), and a small table of per-slice
-counts, sums or last values carries the state from one slice to the next.
-The result is exact and equals the single-window answer.
+These operators cut every large key into slices along its ordering column:
+
+1. count rows per key (map-side combined) and keep the keys with more than
+   ``slice_rows`` rows - at most ``rows / slice_rows`` keys, so the table is
+   safe to broadcast;
+2. for those keys only, find approximate quantiles of the ordering column
+   (``percentile_approx`` keeps a bounded, mergeable sketch per key);
+3. give each row a slice number: how many of its key's cut points lie at or
+   below its ordering value (always 0 for small keys).
+
+The slice is a deterministic function of the row, so a recomputed task gets
+the same answer.  Work then runs per ``(key, slice)`` with ordinary windows,
+and a small per-slice summary (row count, sum, last value) carries state
+from one slice to the next.  Results equal the single-window answer.
+
+The slice size defaults to ``DEFAULT_SLICE_ROWS`` and can be set per session
+with the ``tablesmith.slice.rows`` configuration key.
 """
 
 from __future__ import annotations
@@ -18,125 +29,156 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
-IDX = "_slice_idx"
+DEFAULT_SLICE_ROWS = 1_000_000
+CUTS_PER_KEY = 64
+SLICE_ROWS_CONF = "tablesmith.slice.rows"
 
 
-def _ordering(order: Sequence[Column | str]) -> list[Column]:
-    return [F.col(o) if isinstance(o, str) else o for o in order]
+def _slice_rows(df: DataFrame, slice_rows: int | None) -> int:
+    if slice_rows:
+        return int(slice_rows)
+    conf = df.sparkSession.conf.get(SLICE_ROWS_CONF, None)
+    return int(conf) if conf else DEFAULT_SLICE_ROWS
+
+
+def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, broadcast: bool = False) -> DataFrame:
+    """Join on ``keys`` treating NULL as a value; ``right``'s key columns are dropped."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def slice_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
-    """Range-partition and sort on ``by`` then ``order``; tag slice and index.
+def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows: int | None = None) -> DataFrame:
+    """Add ``_slice``: the row's slice within its ``by`` group along ``slice_on``.
 
-    ``order`` must make the order total within ``by`` up to rows that are
-    exact copies, or positions are not repeatable.
+    ``slice_on`` is numeric and non-decreasing in the wanted order (negate a
+    value for a descending order).  A NULL goes to slice 0.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in by] + _ordering(order)
-    sorted_slices = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    pid = F.spark_partition_id()
-    return sorted_slices.withColumn(SLICE, pid).withColumn(
-        IDX, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    )
+    limit = _slice_rows(df, slice_rows)
+    keyed = df.withColumn("_slice_on", slice_on.cast("double"))
+    big = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit).drop("_rows")
+    big_rows = _key_join(keyed, big, by, "left_semi", broadcast=True) if by else keyed.join(F.broadcast(big), how="left_semi")
+    probs = [i / CUTS_PER_KEY for i in range(1, CUTS_PER_KEY)]
+    cuts = big_rows.groupBy(*by).agg(F.percentile_approx("_slice_on", probs, 10000).alias("_cuts"))
+    if by:
+        joined = _key_join(keyed, cuts, by, "left", broadcast=True)
+    else:
+        joined = keyed.crossJoin(F.broadcast(cuts.select(F.max("_cuts").alias("_cuts"))))
+    position = F.size(F.filter("_cuts", lambda c: c <= F.col("_slice_on")))
+    slice_no = F.when(F.col("_cuts").isNull() | F.col("_slice_on").isNull(), F.lit(0)).otherwise(position)
+    return joined.withColumn(SLICE, slice_no.cast("int")).drop("_cuts", "_slice_on")
 
 
-def _join_stats(sliced: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    renamed = stats.select(
-        F.col(SLICE).alias("_s_slice"),
-        *[F.col(c).alias(f"_s_{c}") for c in by],
-        *[F.col(c) for c in stats.columns if c != SLICE and c not in by],
-    )
-    cond = [sliced[SLICE] == renamed["_s_slice"]] + [sliced[c].eqNullSafe(renamed[f"_s_{c}"]) for c in by]
-    joined = sliced.join(renamed, cond, "inner")
-    return joined.drop("_s_slice", *[f"_s_{c}" for c in by])
+def _ordering(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(o) if isinstance(o, str) else o for o in order]
+
+
+def _prepare(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
+    if by:
+        return df, list(by), False
+    return df.withColumn("_all", F.lit(0)), ["_all"], True
 
 
 def row_positions(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
+    slice_on: Column,
     out: str = "position",
     count_out: str | None = None,
-    slices: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """``row_number()`` within ``by`` by ``order`` (from 1), skew-balanced.
 
-    ``count_out`` adds the size of each row's group.
+    ``order`` must be total within ``by`` (up to exact copies) and agree with
+    ``slice_on``.  ``count_out`` adds the size of each row's group.
     """
-    sliced = slice_rows(df, by, order, slices)
-    stats = sliced.groupBy(SLICE, *by).agg(F.min(IDX).alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    data, keys, added = _prepare(df, by)
+    sliced = with_slices(data, keys, slice_on, slice_rows)
+    local = Window.partitionBy(*keys, SLICE).orderBy(*_ordering(order))
+    sliced = sliced.withColumn("_local", F.row_number().over(local))
+    stats = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_slice_rows"))
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_before", F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)))
     if count_out:
-        stats = stats.withColumn(count_out, F.sum("_n").over(Window.partitionBy(*by)))
-    joined = _join_stats(sliced, stats, by)
-    joined = joined.withColumn(out, (F.col("_before") + F.col(IDX) - F.col("_first") + 1).cast("int"))
-    return joined.drop(SLICE, IDX, "_first", "_n", "_before")
+        stats = stats.withColumn(count_out, F.sum("_slice_rows").over(Window.partitionBy(*keys)))
+    joined = _key_join(sliced, stats.drop("_slice_rows"), [*keys, SLICE], "inner")
+    joined = joined.withColumn(out, (F.col("_before") + F.col("_local")).cast("int"))
+    joined = joined.drop(SLICE, "_local", "_before")
+    return joined.drop("_all") if added else joined
 
 
 def running_sum(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
+    slice_on: Column,
     value: str,
     out: str,
     position_out: str | None = None,
-    slices: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Cumulative sum of ``value`` (NULLs skipped) over rows up to this one.
 
     NULL while every value so far is NULL, like ``sum`` over a running frame.
     ``position_out`` also adds the row's position from 1 in the same pass.
     """
-    sliced = slice_rows(df, by, order, slices)
-    local = Window.partitionBy(SLICE, *by).orderBy(IDX).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sliced = sliced.withColumn("_local", F.sum(value).over(local))
-    stats = sliced.groupBy(SLICE, *by).agg(
-        F.sum(value).alias("_slice_sum"), F.min(IDX).alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    before = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    data, keys, added = _prepare(df, by)
+    sliced = with_slices(data, keys, slice_on, slice_rows)
+    local = Window.partitionBy(*keys, SLICE).orderBy(*_ordering(order))
+    frame = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sliced = sliced.withColumn("_local", F.sum(value).over(frame)).withColumn("_local_pos", F.row_number().over(local))
+    stats = sliced.groupBy(*keys, SLICE).agg(F.sum(value).alias("_slice_sum"), F.count(F.lit(1)).alias("_slice_rows"))
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_carry", F.sum("_slice_sum").over(before))
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_slice_sum")
-    joined = _join_stats(sliced, stats, by)
-    total = F.when(
-        F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)
-    ).otherwise(F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0)))
+    stats = stats.withColumn("_before", F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)))
+    joined = _key_join(sliced, stats.drop("_slice_sum", "_slice_rows"), [*keys, SLICE], "inner")
+    total = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    )
     joined = joined.withColumn(out, total)
     if position_out:
-        joined = joined.withColumn(position_out, (F.col("_before") + F.col(IDX) - F.col("_first") + 1).cast("int"))
-    return joined.drop(SLICE, IDX, "_local", "_carry", "_first", "_n", "_before")
+        joined = joined.withColumn(position_out, (F.col("_before") + F.col("_local_pos")).cast("int"))
+    joined = joined.drop(SLICE, "_local", "_local_pos", "_carry", "_before")
+    return joined.drop("_all") if added else joined
 
 
 def forward_fill(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
+    slice_on: Column,
     value: str,
     out: str,
-    slices: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Latest non-NULL ``value`` at or before each row; NULL before the first."""
-    sliced = slice_rows(df, by, order, slices)
-    local = Window.partitionBy(SLICE, *by).orderBy(IDX).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sliced = sliced.withColumn("_local", F.last(value, ignorenulls=True).over(local))
-    stats = sliced.groupBy(SLICE, *by).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(IDX))).alias("_slice_last")
+    data, keys, added = _prepare(df, by)
+    sliced = with_slices(data, keys, slice_on, slice_rows)
+    local = Window.partitionBy(*keys, SLICE).orderBy(*_ordering(order))
+    sliced = sliced.withColumn("_local", F.last(value, ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sliced = sliced.withColumn("_local_pos", F.row_number().over(local))
+    stats = sliced.groupBy(*keys, SLICE).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("_local_pos"))).alias("_slice_last")
     )
-    before = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_carry", F.last("_slice_last", ignorenulls=True).over(before)).drop("_slice_last")
-    joined = _join_stats(sliced, stats, by)
-    return joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(SLICE, IDX, "_local", "_carry")
+    joined = _key_join(sliced, stats, [*keys, SLICE], "inner")
+    joined = joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(SLICE, "_local", "_local_pos", "_carry")
+    return joined.drop("_all") if added else joined
 
 
 def neighbours(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
+    slice_on: Column,
     value: str,
     prev_out: str | None = None,
     next_out: str | None = None,
-    slices: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """``lag`` and ``lead`` of ``value`` within ``by`` by ``order``.
 
@@ -144,14 +186,13 @@ def neighbours(
     position away by an equi-join on ``(by, position)``, which hashes evenly
     however large one key is.
     """
-    pos = row_positions(df, by, order, out="_pos", slices=slices)
+    pos = row_positions(df, by, order, slice_on, out="_pos", slice_rows=slice_rows)
     result = pos
     for out, shift in ((prev_out, 1), (next_out, -1)):
         if not out:
             continue
-        side = pos.select(*[F.col(c).alias(f"_n_{c}") for c in by], (F.col("_pos") + shift).alias("_n_pos"), F.col(value).alias(out))
-        cond = [result["_pos"] == side["_n_pos"]] + [result[c].eqNullSafe(side[f"_n_{c}"]) for c in by]
-        result = result.join(side, cond, "left").drop("_n_pos", *[f"_n_{c}" for c in by])
+        side = pos.select(*by, (F.col("_pos") + shift).alias("_pos"), F.col(value).alias(out))
+        result = _key_join(result, side, [*by, "_pos"], "left")
     return result.drop("_pos")
 
 
@@ -162,7 +203,7 @@ def exact_percentiles(
     probabilities: Sequence[float],
     p_out: str = "p",
     out: str = "value",
-    slices: int | None = None,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Exact percentiles of the non-NULL ``value`` per group.
 
@@ -173,20 +214,18 @@ def exact_percentiles(
     statistics are picked out.
     """
     spark = df.sparkSession
-    data = df.where(F.col(value).isNotNull()).select(*by, value)
-    ranked = row_positions(data, by, [F.col(value).asc()], out="_pos", count_out="_n", slices=slices)
-    sizes = ranked.groupBy(*by).agg(F.max("_n").alias("_n"))
+    data, keys, added = _prepare(df.where(F.col(value).isNotNull()).select(*by, value), by)
+    ranked = row_positions(data, keys, [F.col(value).asc()], F.col(value), out="_pos", count_out="_n", slice_rows=slice_rows)
+    sizes = ranked.groupBy(*keys).agg(F.max("_n").alias("_n"))
     probs = spark.createDataFrame([(float(p),) for p in probabilities], f"{p_out} double")
     targets = sizes.crossJoin(F.broadcast(probs)).withColumn("_h", F.col(p_out) * (F.col("_n") - 1))
     targets = targets.withColumn("_lo", F.floor("_h").cast("int") + 1).withColumn("_hi", F.ceil("_h").cast("int") + 1)
-    picks = ranked.select(*[F.col(c).alias(f"_k_{c}") for c in by], "_pos", F.col(value).alias("_v"))
-    wanted = targets.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
-    wanted = wanted.distinct()
-    keyed = picks.join(wanted, [picks["_pos"] == wanted["_pos"]] + [picks[f"_k_{c}"].eqNullSafe(wanted[f"_k_{c}"]) for c in by], "left_semi")
-    lo = keyed.select(*[F.col(f"_k_{c}").alias(f"_lo_{c}") for c in by], F.col("_pos").alias("_lo_pos"), F.col("_v").alias("_v_lo"))
-    hi = keyed.select(*[F.col(f"_k_{c}").alias(f"_hi_{c}") for c in by], F.col("_pos").alias("_hi_pos"), F.col("_v").alias("_v_hi"))
-    res = targets.join(lo, [targets["_lo"] == lo["_lo_pos"]] + [targets[c].eqNullSafe(lo[f"_lo_{c}"]) for c in by])
-    res = res.join(hi, [res["_hi"] == hi["_hi_pos"]] + [res[c].eqNullSafe(hi[f"_hi_{c}"]) for c in by])
+    wanted = targets.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
+    picked = _key_join(ranked.select(*keys, "_pos", value), wanted, [*keys, "_pos"], "left_semi")
+    lo = picked.select(*keys, F.col("_pos").alias("_lo"), F.col(value).alias("_v_lo"))
+    hi = picked.select(*keys, F.col("_pos").alias("_hi"), F.col(value).alias("_v_hi"))
+    res = _key_join(targets, lo, [*keys, "_lo"], "inner")
+    res = _key_join(res, hi, [*keys, "_hi"], "inner")
     frac = F.col("_h") - F.floor("_h")
     res = res.withColumn(out, F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo")))
     return res.select(*by, p_out, out)

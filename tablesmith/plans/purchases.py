@@ -133,7 +133,7 @@ def member_running_spend(spark: SparkSession, root: str) -> DataFrame:
     rows = cur.select("member_id", "purchase_id", "purchased_at", _amount().alias("amount"))
     out = running_sum(
         rows, ["member_id"], [F.col("purchased_at").asc(), F.col("purchase_id").asc()],
-        "amount", "running_amount", position_out="seq",
+        F.unix_micros("purchased_at"), "amount", "running_amount", position_out="seq",
     )
     return out.select(
         "member_id", "purchase_id", "purchased_at",
