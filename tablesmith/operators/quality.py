@@ -86,9 +86,10 @@ def gate_report(
     checks = F.array(
         F.struct(F.lit("non_empty").alias("check"), F.lit(1).alias("position"),
                  F.when(F.col("_rows") == 0, 1).otherwise(0).cast("long").alias("failed_rows")),
-        F.struct(F.lit("required_columns"), F.lit(2), F.lit(len(missing)).cast("long")),
-        F.struct(F.lit("null_ids"), F.lit(3), F.col("_null_ids")),
-        F.struct(F.lit("negative_values"), F.lit(4), F.col("_negative")),
+        F.struct(F.lit("required_columns").alias("check"), F.lit(2).alias("position"),
+                 F.lit(len(missing)).cast("long").alias("failed_rows")),
+        F.struct(F.lit("null_ids").alias("check"), F.lit(3).alias("position"), F.col("_null_ids").alias("failed_rows")),
+        F.struct(F.lit("negative_values").alias("check"), F.lit(4).alias("position"), F.col("_negative").alias("failed_rows")),
     )
     out = summary.select(F.inline(checks))
     return out.withColumn("passed", F.col("failed_rows") == 0)

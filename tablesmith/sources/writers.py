@@ -20,6 +20,8 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 # Text formats keep microseconds and time zones.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# CSV trims blanks around values by default; exports keep values exactly.
+CSV_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_table(
@@ -46,6 +48,8 @@ def write_table(
     writer = out.write.format(fmt).mode(mode)
     if fmt in ("csv", "json"):
         writer = writer.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
+    if fmt == "csv":
+        writer = writer.options(**CSV_KEEP_BLANKS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     for k, v in (options or {}).items():
@@ -66,6 +70,8 @@ def read_table(
     reader = spark.read.format(fmt)
     if fmt in ("csv", "json"):
         reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
+    if fmt == "csv":
+        reader = reader.options(**CSV_KEEP_BLANKS)
     if schema is not None:
         reader = reader.schema(schema)
     for k, v in (options or {}).items():
