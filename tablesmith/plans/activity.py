@@ -478,3 +478,14 @@ def ingest_stage_metrics(spark: SparkSession, root: str) -> DataFrame:
     run_dir = new_work_dir(spark, "ingest-metrics")
     return observed_ingest(spark, load(spark, root, "activity", declared=True), run_dir)
 
+
+
+def activity_topic_publish(spark: SparkSession, root: str, topic: str = "activity-events") -> DataFrame:
+    """The message records that publishing activity to a topic sends: key = user, value = JSON event.
+
+    ``tablesmith.sources.databases.publish_topic`` sends them where a Kafka
+    connector is installed.
+    """
+    from tablesmith.sources.databases import topic_records
+
+    return topic_records(load(spark, root, "activity"), "user_id", topic)

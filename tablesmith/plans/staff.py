@@ -282,3 +282,22 @@ WITH RECURSIVE tree(emp_id, root_id, level) AS (
 )
 SELECT emp_id, root_id, CAST(level AS INTEGER) AS level FROM tree
 """
+
+# Embedded in-memory database that lives inside the Spark driver's JVM.
+EMBEDDED_DB_URL = "jdbc:derby:memory:tablesmith;create=true"
+EMBEDDED_DB_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def department_database_roundtrip(spark: SparkSession, root: str, url: str = EMBEDDED_DB_URL,
+                                  driver: str = EMBEDDED_DB_DRIVER, parts: int = 4) -> DataFrame:
+    """Write departments to a database table, read them back split by cost-centre ranges."""
+    from tablesmith.sources.databases import range_predicates, read_jdbc, write_jdbc
+
+    depts = load(spark, root, "departments")
+    write_jdbc(depts, url, "DEPARTMENTS", "overwrite", driver)
+    bounds = depts.agg(F.min("cost_center").alias("lo"), F.max("cost_center").alias("hi")).first()
+    preds = range_predicates("cost_center", int(bounds["lo"] or 0), int(bounds["hi"] or 0), parts)
+    return read_jdbc(spark, url, "DEPARTMENTS", preds, driver)
+
+
+DEPARTMENT_DATABASE_ROUNDTRIP_SQL = "SELECT * FROM departments"
