@@ -64,6 +64,21 @@ def entity_history_retention(spark: SparkSession, root: str, cutoff: str = RETEN
     return retain_history(log, "entity_id", "value", "event_timestamp", "seq", cutoff)
 
 
+ENTITY_HISTORY_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM entity_log),
+o AS (SELECT * FROM d WHERE event_timestamp <= TIMESTAMPTZ '2025-03-01 00:00:00+00'),
+k AS (
+  SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY event_timestamp DESC, seq DESC) = 1
+  UNION
+  SELECT * FROM (SELECT * FROM o WHERE value IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY event_timestamp DESC, seq DESC) = 1
+  UNION
+  SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY seq DESC) = 1)
+SELECT * FROM d WHERE event_timestamp > TIMESTAMPTZ '2025-03-01 00:00:00+00'
+UNION ALL SELECT * FROM k
+"""
+
+
 def append_to_log(spark: SparkSession, batch: DataFrame, log_path: str, batch_id: int, recorded_at: str) -> DataFrame:
     """Stamp a batch with its id, record time and record key and append it to the log table."""
     stamped = stamp_batch(batch, batch_id, recorded_at, "log_id")

@@ -42,7 +42,7 @@ def safe_read(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
     try:
         return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(getattr(err, "getErrorClass", lambda: "")()) or "PATH_NOT_FOUND" in str(err):
+        if (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
             return spark.createDataFrame([], schema)
         raise
 

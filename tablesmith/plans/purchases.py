@@ -175,6 +175,16 @@ def member_purchase_nest(spark: SparkSession, root: str) -> DataFrame:
     return nested.select("member_id", purchases.alias("purchases"), "categories")
 
 
+MEMBER_PURCHASE_NEST_SQL = f"""
+WITH cur AS ({CURRENT_PURCHASES_SQL})
+SELECT member_id,
+  list(struct_pack(purchase_id := purchase_id, sku := sku, status := status, purchased_at := purchased_at)
+       ORDER BY purchased_at, purchase_id) AS purchases,
+  coalesce(list_sort(list(DISTINCT lower(trim(category))) FILTER (WHERE category IS NOT NULL)), []) AS categories
+FROM cur WHERE member_id IS NOT NULL GROUP BY member_id
+"""
+
+
 def latest_purchase_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Each member's latest valid purchase, totalled by member country."""
     cur = current_purchases(load(spark, root, "purchases"))
