@@ -195,3 +195,23 @@ def fill_with_mean(df: DataFrame, column: str) -> DataFrame:
     filled = F.coalesce(F.col(column), F.col("_fill").cast(dtype))
     cols = [filled.alias(c) if c == column else F.col(c) for c in df.columns]
     return joined.select(*cols)
+
+
+def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum per numeric column, typed.
+
+    One aggregation, then one row per column (``describe`` itself returns
+    text).
+    """
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_m{i}"), F.stddev_samp(v).alias(f"_s{i}"),
+                 F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
+    summary = df.agg(*aggs)
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("count"), F.col(f"_m{i}").alias("mean"),
+                 F.col(f"_s{i}").alias("stddev"), F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
+        for i, c in enumerate(columns)
+    ])
+    return summary.select(F.inline(entries))

@@ -489,3 +489,19 @@ def activity_topic_publish(spark: SparkSession, root: str, topic: str = "activit
     from tablesmith.sources.databases import topic_records
 
     return topic_records(load(spark, root, "activity"), "user_id", topic)
+
+
+def activity_props_keys(spark: SparkSession, root: str) -> DataFrame:
+    """How many distinct events carry each props key, and how many of those values are empty.
+
+    Props text is read as a map; keys come from ``map_keys`` and values
+    through ``element_at``, all native.
+    """
+    events = distinct_events(load(spark, root, "activity"))
+    props = F.from_json("props", "map<string,string>")
+    keyed = events.select(props.alias("m")).where(F.col("m").isNotNull())
+    pairs = keyed.select("m", F.explode(F.map_keys("m")).alias("prop_key"))
+    return pairs.groupBy("prop_key").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.coalesce(F.element_at("m", F.col("prop_key")), F.lit("")) == "").alias("empty_values"),
+    )

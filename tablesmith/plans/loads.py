@@ -11,6 +11,7 @@ from tablesmith.operators.dedup import current_purchases, latest_per_key
 from tablesmith.operators.history import read_mark, rows_after, store_mark
 from tablesmith.operators.joins import bucketed_tables_join, chunked_broadcast_join
 from tablesmith.operators.metrics import lineage_table, observed
+from tablesmith.operators.pipeline import StepRegistry, apply_named
 from tablesmith.operators.quality import enforce_gate, gate_report
 from tablesmith.plans.purchases import CURRENT_PURCHASES_SQL
 from tablesmith.session import new_work_dir
@@ -205,9 +206,11 @@ def purchase_member_bucketed_join(spark: SparkSession, root: str, buckets: int =
 PURCHASE_MEMBER_BUCKETED_JOIN_SQL = PURCHASE_MEMBER_CHUNKED_JOIN_SQL
 
 
-def daily_purchases(cur: DataFrame) -> DataFrame:
-    """Current non-cancelled purchases with amount and UTC purchase date."""
-    kept = cur.where(F.col("status") != "cancelled")
+DAILY_SCHEMA = "purchase_id bigint, member_id bigint, category string, amount decimal(21,2), purchase_date date"
+
+
+def daily_purchases(kept: DataFrame) -> DataFrame:
+    """Purchase rows with normalised category, amount and UTC purchase date."""
     return kept.select(
         "purchase_id", "member_id", F.lower(F.trim("category")).alias("category"),
         (F.col("unit_price") * F.col("quantity")).alias("amount"),
@@ -215,13 +218,21 @@ def daily_purchases(cur: DataFrame) -> DataFrame:
     )
 
 
-DAILY_SCHEMA = "purchase_id bigint, member_id bigint, category string, amount decimal(21,2), purchase_date date"
+DAILY_STEPS = StepRegistry()
+DAILY_STEPS.register("current_version")(current_purchases)
+DAILY_STEPS.register("drop_cancelled")(lambda df: df.where(F.col("status") != "cancelled"))
+DAILY_STEPS.register("derive_amount_and_date")(daily_purchases)
+DAILY_PIPELINE = ["current_version", "drop_cancelled", "derive_amount_and_date"]
 
 
 def purchase_daily_etl(spark: SparkSession, root: str) -> DataFrame:
-    """Current non-cancelled purchases with amount and date, written partitioned by date."""
+    """Current non-cancelled purchases with amount and date, written partitioned by date.
+
+    The job is the named step list ``DAILY_PIPELINE`` applied to the raw
+    table: one lazy plan, one write.
+    """
     target = f"{new_work_dir(spark, 'purchase-daily')}/purchase_daily"
-    out = daily_purchases(current_purchases(load(spark, root, "purchases")))
+    out = apply_named(load(spark, root, "purchases"), DAILY_STEPS, DAILY_PIPELINE)
     write_table(out, target, partition_by=["purchase_date"])
     return spark.read.schema(DAILY_SCHEMA).parquet(target).select(
         "purchase_id", "member_id", "category", "amount", "purchase_date"

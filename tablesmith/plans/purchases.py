@@ -268,3 +268,21 @@ FROM (SELECT purchase_id, member_id, sku, category, unit_price, quantity, curren
              purchased_at, status, updated_at, count(*) AS n FROM purchases GROUP BY ALL) r
 GROUP BY purchase_id, updated_at HAVING sum(n) > 1
 """
+
+
+def purchase_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, minimum and maximum of unit price and quantity over current purchases."""
+    from tablesmith.operators.quality import describe
+
+    return describe(current_purchases(load(spark, root, "purchases")), ["unit_price", "quantity"])
+
+
+PURCHASE_DESCRIBE_SQL = f"""
+WITH cur AS ({CURRENT_PURCHASES_SQL})
+SELECT 'unit_price' AS column_name, count(unit_price) AS count, avg(CAST(unit_price AS DOUBLE)) AS mean,
+  stddev_samp(CAST(unit_price AS DOUBLE)) AS stddev, min(CAST(unit_price AS DOUBLE)) AS min,
+  max(CAST(unit_price AS DOUBLE)) AS max FROM cur
+UNION ALL
+SELECT 'quantity', count(quantity), avg(CAST(quantity AS DOUBLE)), stddev_samp(CAST(quantity AS DOUBLE)),
+  min(CAST(quantity AS DOUBLE)), max(CAST(quantity AS DOUBLE)) FROM cur
+"""

@@ -301,3 +301,49 @@ def department_database_roundtrip(spark: SparkSession, root: str, url: str = EMB
 
 
 DEPARTMENT_DATABASE_ROUNDTRIP_SQL = "SELECT * FROM departments"
+
+HEADCOUNT_QUERY = """
+SELECT upper(trim(dept_code)) AS dept_code, count(*) AS staff,
+  CAST(try_divide(sum(salary), count(salary)) AS DOUBLE) AS avg_salary,
+  count_if(age < 18) AS minors, count_if(age >= 65) AS seniors, count_if(age IS NULL) AS age_unknown
+FROM {staff}
+WHERE dept_code IS NOT NULL
+GROUP BY upper(trim(dept_code))
+HAVING count(*) >= :min_staff
+"""
+
+
+def department_headcount(spark: SparkSession, root: str, min_staff: int = 5) -> DataFrame:
+    """Departments with at least ``min_staff`` employees: headcount, mean salary and age bands.
+
+    Written as SQL with a named parameter; the DataFrame is bound as a
+    relation, so the statement is planned like any other query.
+    """
+    staff = load(spark, root, "staff")
+    return spark.sql(HEADCOUNT_QUERY, args={"min_staff": min_staff}, staff=staff)
+
+
+DEPARTMENT_HEADCOUNT_SQL = """
+SELECT upper(trim(dept_code)) AS dept_code, count(*) AS staff,
+  CAST(sum(salary) AS DOUBLE) / nullif(count(salary), 0) AS avg_salary,
+  count(*) FILTER (WHERE age < 18) AS minors, count(*) FILTER (WHERE age >= 65) AS seniors,
+  count(*) FILTER (WHERE age IS NULL) AS age_unknown
+FROM staff WHERE dept_code IS NOT NULL GROUP BY 1 HAVING count(*) >= 5
+"""
+
+
+def staff_age_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Employees per age band (minor, adult, senior, unknown) with their salary total."""
+    from tablesmith.functions.scalars import age_band
+
+    staff = load(spark, root, "staff")
+    return staff.groupBy(age_band(F.col("age")).alias("age_band")).agg(
+        F.count(F.lit(1)).alias("staff"), F.sum("salary").alias("salary_total")
+    )
+
+
+STAFF_AGE_BANDS_SQL = """
+SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 18 THEN 'minor' WHEN age < 65 THEN 'adult' ELSE 'senior' END
+  AS age_band, count(*) AS staff, CAST(sum(salary) AS BIGINT) AS salary_total
+FROM staff GROUP BY 1
+"""

@@ -59,15 +59,30 @@ def write_table(
     writer.save(path)
 
 
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "text", "avro")
+
+
 def read_table(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
     schema: T.StructType | None = None,
     options: dict | None = None,
+    infer_sample: float | None = None,
 ) -> DataFrame:
-    """Read a table written by ``write_table``; text formats need ``schema``."""
+    """Read a table in any file format with reader options passed through.
+
+    Without ``schema``, CSV and JSON infer types; ``infer_sample`` limits
+    inference to a fraction of the rows (one extra pass over that sample).
+    An unknown format raises instead of returning nothing.
+    """
+    if fmt not in FILE_FORMATS:
+        raise ValueError(f"unsupported format {fmt!r}; expected one of {FILE_FORMATS}")
     reader = spark.read.format(fmt)
+    if schema is None and fmt in ("csv", "json"):
+        reader = reader.option("inferSchema", "true")
+        if infer_sample is not None:
+            reader = reader.option("samplingRatio", str(infer_sample))
     if fmt in ("csv", "json"):
         reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
