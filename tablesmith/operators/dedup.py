@@ -38,9 +38,21 @@ def drop_incomplete_then_duplicates(df: DataFrame, subset: Sequence[str] | None
     return df.dropna(how="any", subset=list(subset) if subset else None).distinct()
 
 
+# Later columns only break ties between rows that are not exact copies, so the
+# chosen version never depends on how rows are split into tasks.
+PURCHASE_TIE_BREAK = ["member_id", "sku", "category", "unit_price", "quantity", "currency", "channel", "purchased_at"]
+
+
+def purchase_version_order() -> list[Column]:
+    """Greatest ``updated_at``, then greatest ``status``, then the remaining columns."""
+    return [F.col("updated_at").desc(), F.col("status").desc()] + [
+        F.col(c).desc_nulls_last() for c in PURCHASE_TIE_BREAK
+    ]
+
+
 def current_purchases(purchases: DataFrame) -> DataFrame:
     """Newest version per purchase: greatest ``updated_at``, then ``status``."""
-    return latest_per_key(purchases, ["purchase_id"], [F.col("updated_at").desc(), F.col("status").desc()])
+    return latest_per_key(purchases, ["purchase_id"], purchase_version_order())
 
 
 def distinct_events(activity: DataFrame) -> DataFrame:

@@ -16,19 +16,20 @@ from tablesmith.session import path_exists
 
 
 def winners(
-    changes: DataFrame, key: str, order_col: str
+    changes: DataFrame, key: str, order_col: str, within: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The change that wins per key, and the rejected rows.
 
     Rows with a NULL key are rejected (``null_key``).  Per key the winner is
     the row with the greatest ``order_col``; exact copies count as one row,
     and when several different rows share the greatest value the key is
-    ambiguous and those rows are rejected (``ambiguous_key``).  Keys are
-    change-feed keys, each with a handful of rows, so a window per key is
-    cheap.
+    ambiguous and those rows are rejected (``ambiguous_key``).  ``within``
+    resolves each group separately (per load batch, say) in the same pass.
+    Keys are change-feed keys, each with a handful of rows, so a window per
+    key is cheap.
     """
     distinct = changes.where(F.col(key).isNotNull()).distinct()
-    w = Window.partitionBy(key)
+    w = Window.partitionBy(*within, key)
     top = distinct.withColumn("_top", F.max(order_col).over(w)).where(F.col(order_col) == F.col("_top")).drop("_top")
     top = top.withColumn("_ties", F.count(F.lit(1)).over(w))
     won = top.where(F.col("_ties") == 1).drop("_ties")

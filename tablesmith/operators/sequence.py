@@ -5,12 +5,16 @@ a key holding a third of the table becomes a third of the job in one task.
 These operators cut every large key into slices along its ordering column:
 
 1. count rows per key (map-side combined) and keep the keys with more than
-   ``slice_rows`` rows - at most ``rows / slice_rows`` keys, so the table is
-   safe to broadcast;
-2. for those keys only, find approximate quantiles of the ordering column
-   (``percentile_approx`` keeps a bounded, mergeable sketch per key);
-3. give each row a slice number: how many of its key's cut points lie at or
-   below its ordering value (always 0 for small keys).
+   ``slice_rows`` rows - at most ``rows / slice_rows`` keys;
+2. sample those keys' rows at a rate that gives about ``SAMPLES_PER_SLICE``
+   sampled rows per wanted slice (the sample is a seeded hash of the row,
+   so it is repeatable) and take every ``SAMPLES_PER_SLICE``-th sampled
+   ordering value as a cut point - about ``rows_of_key / slice_rows`` cuts
+   per key, at most ``rows / slice_rows`` in all, so the cut table is small
+   enough to broadcast;
+3. give each row its slice number: how many of its key's cut points lie at
+   or below its ordering value, found by binary search (small keys are
+   slice 0).
 
 The slice is a deterministic function of the row, so a recomputed task gets
 the same answer.  Work then runs per ``(key, slice)`` with ordinary windows,
@@ -30,7 +34,10 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 DEFAULT_SLICE_ROWS = 1_000_000
-CUTS_PER_KEY = 64
+SAMPLES_PER_SLICE = 20
+SAMPLE_SEED = 17
+# Enough halvings for 2**20 cut points per key.
+SEARCH_STEPS = 21
 SLICE_ROWS_CONF = "tablesmith.slice.rows"
 
 
@@ -50,6 +57,23 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def count_at_or_below(cuts: Column, value: Column, steps: int = SEARCH_STEPS) -> Column:
+    """Number of elements of the ascending array ``cuts`` that are ``<= value`` (binary search)."""
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = F.try_element_at(cuts, mid + 1) <= value
+        done = lo >= hi
+        return F.struct(
+            F.when(done, lo).when(right, mid + 1).otherwise(lo).alias("lo"),
+            F.when(done, hi).when(right, hi).otherwise(mid).alias("hi"),
+        )
+
+    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
+
+
 def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows: int | None = None) -> DataFrame:
     """Add ``_slice``: the row's slice within its ``by`` group along ``slice_on``.
 
@@ -58,16 +82,19 @@ def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows:
     """
     limit = _slice_rows(df, slice_rows)
     keyed = df.withColumn("_slice_on", slice_on.cast("double"))
-    big = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit).drop("_rows")
-    big_rows = _key_join(keyed, big, by, "left_semi", broadcast=True) if by else keyed.join(F.broadcast(big), how="left_semi")
-    probs = [i / CUTS_PER_KEY for i in range(1, CUTS_PER_KEY)]
-    cuts = big_rows.groupBy(*by).agg(F.percentile_approx("_slice_on", probs, 10000).alias("_cuts"))
-    if by:
-        joined = _key_join(keyed, cuts, by, "left", broadcast=True)
-    else:
-        joined = keyed.crossJoin(F.broadcast(cuts.select(F.max("_cuts").alias("_cuts"))))
-    position = F.size(F.filter("_cuts", lambda c: c <= F.col("_slice_on")))
-    slice_no = F.when(F.col("_cuts").isNull() | F.col("_slice_on").isNull(), F.lit(0)).otherwise(position)
+    big = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit)
+    rate = min(1.0, SAMPLES_PER_SLICE / limit)
+    candidates = _key_join(keyed.where(F.col("_slice_on").isNotNull()), big.drop("_rows"), by, "left_semi", broadcast=True)
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(SAMPLE_SEED)), F.lit(1 << 30)) / float(1 << 30)
+    sample = candidates.where(row_hash < F.lit(rate)).select(*by, "_slice_on")
+    ranked = sample.withColumn("_n", F.row_number().over(Window.partitionBy(*by).orderBy("_slice_on")))
+    cuts = ranked.where(F.col("_n") % SAMPLES_PER_SLICE == 0).groupBy(*by).agg(
+        F.array_sort(F.collect_list("_slice_on")).alias("_cuts")
+    )
+    joined = _key_join(keyed, cuts, by, "left", broadcast=True)
+    slice_no = F.when(F.col("_cuts").isNull() | F.col("_slice_on").isNull(), F.lit(0)).otherwise(
+        count_at_or_below(F.col("_cuts"), F.col("_slice_on"))
+    )
     return joined.withColumn(SLICE, slice_no.cast("int")).drop("_cuts", "_slice_on")
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.operators.dedup import current_purchases, latest_per_key
+from tablesmith.operators.dedup import current_purchases, latest_per_key, purchase_version_order
 from tablesmith.operators.history import read_mark, rows_after, store_mark
 from tablesmith.operators.joins import bucketed_tables_join, chunked_broadcast_join
 from tablesmith.operators.metrics import lineage_table, observed
@@ -119,7 +119,7 @@ def upsert_run(spark: SparkSession, source: DataFrame, table_root: str, marks: s
     if newest is None:
         return current
     merged = batch if current is None else current.unionByName(batch)
-    merged = latest_per_key(merged, ["purchase_id"], [F.col("updated_at").desc(), F.col("status").desc()])
+    merged = latest_per_key(merged, ["purchase_id"], purchase_version_order())
     publish(merged.select(*PURCHASE_COLUMNS), table_root)
     store_mark(spark, marks, LOAD_JOB, newest)
     return read_published(spark, table_root, PURCHASES_SCHEMA)

@@ -146,15 +146,8 @@ def member_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     """Full member history, feed batches applied in order; publish the new history."""
     run_dir = new_work_dir(spark, "members-scd2")
     feed = load(spark, root, "member_feed")
-    per_batch = []
-    batches = [r["batch_no"] for r in feed.select("batch_no").distinct().orderBy("batch_no").collect()]
-    for b in batches:
-        won, rejects = winners(feed.where(F.col("batch_no") == b), "member_id", "changed_at")
-        per_batch.append(won)
-        write_table(rejects, f"{run_dir}/rejects", mode="append")
-    changes = per_batch[0]
-    for w in per_batch[1:]:
-        changes = changes.unionByName(w)
+    changes, rejects = winners(feed, "member_id", "changed_at", within=["batch_no"])
+    write_table(rejects, f"{run_dir}/rejects", mode="append")
     history = scd2_history(
         load(spark, root, "members"), changes, "member_id", CONTACT_COLUMNS, ["birth_date"],
         "updated_at", "changed_at", "batch_no",
@@ -356,7 +349,9 @@ def member_feature_store(spark: SparkSession, root: str) -> DataFrame:
 
 MEMBER_FEATURE_STORE_SQL = """
 WITH cur AS (SELECT * FROM purchases
-  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY updated_at DESC, status DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY updated_at DESC, status DESC,
+    member_id DESC NULLS LAST, sku DESC NULLS LAST, category DESC NULLS LAST, unit_price DESC NULLS LAST,
+    quantity DESC NULLS LAST, currency DESC NULLS LAST, channel DESC NULLS LAST, purchased_at DESC NULLS LAST) = 1),
 s AS (SELECT member_id, CAST(sum(unit_price * quantity) AS DOUBLE) AS spend FROM cur
       WHERE status <> 'cancelled' AND member_id IS NOT NULL GROUP BY 1),
 e AS (SELECT user_id AS member_id, count(DISTINCT event_id) AS events FROM activity WHERE user_id IS NOT NULL GROUP BY 1)

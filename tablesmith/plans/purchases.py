@@ -19,7 +19,9 @@ from tablesmith.sources.tables import load
 
 CURRENT_PURCHASES_SQL = """
 SELECT * FROM purchases
-QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY updated_at DESC, status DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY updated_at DESC, status DESC,
+  member_id DESC NULLS LAST, sku DESC NULLS LAST, category DESC NULLS LAST, unit_price DESC NULLS LAST,
+  quantity DESC NULLS LAST, currency DESC NULLS LAST, channel DESC NULLS LAST, purchased_at DESC NULLS LAST) = 1
 """
 
 

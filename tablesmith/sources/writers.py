@@ -22,6 +22,10 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # CSV trims blanks around values by default; exports keep values exactly.
 CSV_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# NULL is written as an empty field and an empty string as "".  By default the
+# reader turns both into NULL; with a null marker that never occurs, only the
+# unquoted empty field reads as NULL and "" stays an empty string.
+CSV_READ_NULL_MARKER = {"nullValue": "\u0001"}
 
 
 def write_table(
@@ -86,7 +90,7 @@ def read_table(
     if fmt in ("csv", "json"):
         reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
     if fmt == "csv":
-        reader = reader.options(**CSV_KEEP_BLANKS)
+        reader = reader.options(**CSV_KEEP_BLANKS, **CSV_READ_NULL_MARKER)
     if schema is not None:
         reader = reader.schema(schema)
     for k, v in (options or {}).items():
