@@ -4,14 +4,14 @@ A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
 a key holding a third of the table becomes a third of the job in one task.
 These operators cut every large key into slices along its ordering column:
 
-1. count rows per key (map-side combined) and keep the keys with more than
-   ``slice_rows`` rows - at most ``rows / slice_rows`` keys;
-2. sample those keys' rows at a rate that gives about ``SAMPLES_PER_SLICE``
-   sampled rows per wanted slice (the sample is a seeded hash of the row,
-   so it is repeatable) and take every ``SAMPLES_PER_SLICE``-th sampled
-   ordering value as a cut point - about ``rows_of_key / slice_rows`` cuts
-   per key, at most ``rows / slice_rows`` in all, so the cut table is small
-   enough to broadcast;
+1. sample rows at a rate that gives about ``SAMPLES_PER_SLICE`` sampled
+   rows per ``slice_rows`` rows (the sample is a seeded hash of the row, so
+   it is repeatable; only sampled rows are shuffled);
+2. per key, sort the sampled ordering values and take every
+   ``SAMPLES_PER_SLICE``-th as a cut point.  Keys with fewer samples than
+   that are small and get no cuts.  A key gets about
+   ``rows_of_key / slice_rows`` cuts, at most ``rows / slice_rows`` in all,
+   so the cut table is small enough to broadcast;
 3. give each row its slice number: how many of its key's cut points lie at
    or below its ordering value, found by binary search (small keys are
    slice 0).
@@ -82,14 +82,12 @@ def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows:
     """
     limit = _slice_rows(df, slice_rows)
     keyed = df.withColumn("_slice_on", slice_on.cast("double"))
-    big = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit)
     rate = min(1.0, SAMPLES_PER_SLICE / limit)
-    candidates = _key_join(keyed.where(F.col("_slice_on").isNotNull()), big.drop("_rows"), by, "left_semi", broadcast=True)
     row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(SAMPLE_SEED)), F.lit(1 << 30)) / float(1 << 30)
-    sample = candidates.where(row_hash < F.lit(rate)).select(*by, "_slice_on")
-    ranked = sample.withColumn("_n", F.row_number().over(Window.partitionBy(*by).orderBy("_slice_on")))
-    cuts = ranked.where(F.col("_n") % SAMPLES_PER_SLICE == 0).groupBy(*by).agg(
-        F.array_sort(F.collect_list("_slice_on")).alias("_cuts")
+    sample = keyed.where(F.col("_slice_on").isNotNull() & (row_hash < F.lit(rate))).select(*by, "_slice_on")
+    sampled = sample.groupBy(*by).agg(F.array_sort(F.collect_list("_slice_on")).alias("_sorted"))
+    cuts = sampled.where(F.size("_sorted") >= SAMPLES_PER_SLICE).select(
+        *by, F.filter("_sorted", lambda x, i: (i + 1) % SAMPLES_PER_SLICE == 0).alias("_cuts")
     )
     joined = _key_join(keyed, cuts, by, "left", broadcast=True)
     slice_no = F.when(F.col("_cuts").isNull() | F.col("_slice_on").isNull(), F.lit(0)).otherwise(

@@ -289,7 +289,7 @@ FINDINGS_SCHEMA = "column_name string, finding string, expected_type string, act
 
 
 def member_schema_check(spark: SparkSession, root: str) -> DataFrame:
-    """Missing, extra and mistyped member columns against the expected contract."""
+    """Missing, extra and mistyped member columns against the expected schema."""
     actual = load(spark, root, "members").schema
     return spark.createDataFrame(schema_findings(actual, EXPECTED_MEMBER_SCHEMA), FINDINGS_SCHEMA)
 
