@@ -37,6 +37,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if root.startswith("file:") and not root.startswith("file://"):
+            root = root[len("file:"):]
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -88,3 +90,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute rows when a scan yields fewer partitions than there are cores.
+
+    For CPU-heavy per-row work (tokenising long texts) on a few large files;
+    a table that already has enough partitions is returned unchanged, so
+    this costs nothing on a big input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

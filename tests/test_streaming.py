@@ -90,3 +90,39 @@ def test_serving_features_weekend(spark):
                                "event_time timestamp, amount double")
     got = serving_features(df).select("hour", "is_weekend", "amount_or_zero").collect()
     assert [tuple(r) for r in got] == [(23, True, 0.0), (1, False, 2.5)]
+
+
+def test_message_ingest_partitions_records(spark, sf001):
+    from tablesmith.streaming.jobs import QUARANTINE_SCHEMA, read_batches
+
+    messages = load(spark, sf001, "inbound_messages")
+    work, folders = staged(spark, messages, "published_at", 3)
+    source = f"{work}/src"
+    feed(folders[:1], source)
+    jobs.ingest_messages(spark, source, f"{work}/good", f"{work}/bad", f"{work}/ck", 1)
+    feed(folders[1:], source)
+    good = jobs.ingest_messages(spark, source, f"{work}/good", f"{work}/bad", f"{work}/ck", 1)
+    bad = read_batches(spark, f"{work}/bad", QUARANTINE_SCHEMA)
+    keys = ["topic", "kafka_partition", "msg_offset"]
+    distinct = messages.select(*keys).distinct().count()
+    assert good.select(*keys).distinct().count() == good.count()
+    assert bad.select(*keys).distinct().count() == bad.count()
+    assert good.count() + bad.count() == distinct
+    assert good.join(bad, keys).count() == 0
+    assert good.where("event_id IS NULL OR user_id IS NULL OR event_time IS NULL").count() == 0
+
+
+def test_late_drops_and_timeouts(spark, sf0001):
+    work, folders = staged(spark, load(spark, sf0001, "activity"), "ingest_time", 4)
+    source = f"{work}/src"
+    feed(folders, source)
+    windows = jobs.late_drops(spark, source, f"{work}/sink", f"{work}/drops", f"{work}/ck", files_per_trigger=1)
+    drops = spark.read.parquet(f"{work}/drops")
+    events = load(spark, sf0001, "activity").where("user_id IS NOT NULL").count()
+    kept = windows.agg(F.sum("events")).first()[0] or 0
+    dropped = drops.agg(F.sum("dropped_rows")).first()[0] or 0
+    assert kept <= events and dropped >= 0
+    assert windows.where("window_end <= window_start").count() == 0
+    sessions = jobs.session_timeouts(spark, source, f"{work}/sessions", f"{work}/ck2", files_per_trigger=1)
+    assert sessions.where("session_end <= session_start OR events < 1").count() == 0
+    assert sessions.select("user_id", "session_start").distinct().count() == sessions.count()
