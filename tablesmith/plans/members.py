@@ -359,3 +359,18 @@ SELECT x.member_id, s.spend, e.events FROM (SELECT DISTINCT member_id FROM scori
 LEFT JOIN s ON x.member_id = s.member_id LEFT JOIN e ON x.member_id = e.member_id
 """
 
+
+
+def member_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows a merge would reject, with the reason: NULL key or an ambiguous latest change."""
+    _, rejects = winners(load(spark, root, "member_feed"), "member_id", "changed_at")
+    return rejects
+
+
+MEMBER_FEED_REJECTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM member_feed WHERE member_id IS NOT NULL),
+t AS (SELECT * FROM d QUALIFY changed_at = max(changed_at) OVER (PARTITION BY member_id)),
+a AS (SELECT * FROM t QUALIFY count(*) OVER (PARTITION BY member_id) > 1)
+SELECT *, 'null_key' AS reason FROM member_feed WHERE member_id IS NULL
+UNION ALL SELECT *, 'ambiguous_key' FROM a
+"""

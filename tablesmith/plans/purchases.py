@@ -288,3 +288,41 @@ UNION ALL
 SELECT 'quantity', count(quantity), avg(CAST(quantity AS DOUBLE)), stddev_samp(CAST(quantity AS DOUBLE)),
   min(CAST(quantity AS DOUBLE)), max(CAST(quantity AS DOUBLE)) FROM cur
 """
+
+
+def purchase_refund_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of delivered purchases later returned, per category and month of purchase.
+
+    One map-side combined pass over the version history finds, per
+    purchase, its first delivery and last return; it is joined to the
+    current version (same key, same partitioning) for category and month.
+    """
+    p = load(spark, root, "purchases")
+    events = p.groupBy("purchase_id").agg(
+        F.min(F.when(F.col("status") == "delivered", F.col("updated_at"))).alias("_delivered_at"),
+        F.max(F.when(F.col("status") == "returned", F.col("updated_at"))).alias("_returned_at"),
+    )
+    cur = current_purchases(p).select(
+        "purchase_id",
+        F.coalesce(F.lower(F.trim("category")), F.lit("unknown")).alias("category"),
+        F.date_format("purchased_at", "yyyy-MM").alias("month"),
+    )
+    delivered = cur.join(events.where(F.col("_delivered_at").isNotNull()), "purchase_id")
+    returned = F.col("_returned_at") > F.col("_delivered_at")
+    out = delivered.groupBy("category", "month").agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if(returned).alias("returned")
+    )
+    return out.withColumn("refund_rate", F.col("returned") / F.col("delivered"))
+
+
+PURCHASE_REFUND_RATE_SQL = f"""
+WITH e AS (SELECT purchase_id,
+             min(updated_at) FILTER (WHERE status = 'delivered') AS delivered_at,
+             max(updated_at) FILTER (WHERE status = 'returned') AS returned_at
+           FROM purchases GROUP BY 1),
+c AS (SELECT purchase_id, coalesce(lower(trim(category)), 'unknown') AS category,
+        strftime(purchased_at AT TIME ZONE 'UTC', '%Y-%m') AS month FROM ({CURRENT_PURCHASES_SQL}))
+SELECT category, month, count(*) AS delivered, count(*) FILTER (WHERE returned_at > delivered_at) AS returned,
+  count(*) FILTER (WHERE returned_at > delivered_at) / count(*) AS refund_rate
+FROM c JOIN e USING (purchase_id) WHERE delivered_at IS NOT NULL GROUP BY 1, 2
+"""

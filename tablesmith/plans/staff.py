@@ -347,3 +347,42 @@ SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 18 THEN 'minor' WHEN age
   AS age_band, count(*) AS staff, CAST(sum(salary) AS BIGINT) AS salary_total
 FROM staff GROUP BY 1
 """
+
+PATHS_QUERY = """
+WITH RECURSIVE tree(emp_id, root_id, level, path) AS (
+  SELECT emp_id, emp_id, 0, array(emp_id) FROM {staff} WHERE manager_id IS NULL
+  UNION ALL
+  SELECT s.emp_id, t.root_id, t.level + 1, concat(t.path, array(s.emp_id))
+  FROM {staff} s JOIN tree t ON s.manager_id = t.emp_id
+)
+SELECT s.emp_id, t.root_id, CAST(t.level AS INT) AS level, t.path, t.emp_id IS NOT NULL AS reachable
+FROM {staff} s LEFT JOIN tree t ON s.emp_id = t.emp_id
+"""
+
+
+def staff_reporting_paths(spark: SparkSession, root: str, max_depth: int = 1000) -> DataFrame:
+    """Every employee with the chain of managers from the top (root first) and whether a root reaches them.
+
+    Employees under a dangling manager or inside a management cycle are
+    listed as not reachable, with no path.
+    """
+    staff = load(spark, root, "staff").select("emp_id", "manager_id")
+    previous = spark.conf.get("spark.sql.cteRecursionLevelLimit", None)
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
+    try:
+        return spark.sql(PATHS_QUERY, staff=staff)
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.cteRecursionLevelLimit", previous)
+
+
+STAFF_REPORTING_PATHS_SQL = """
+WITH RECURSIVE tree(emp_id, root_id, level, path) AS (
+  SELECT emp_id, emp_id, 0, [emp_id] FROM staff WHERE manager_id IS NULL
+  UNION ALL
+  SELECT s.emp_id, t.root_id, t.level + 1, list_append(t.path, s.emp_id)
+  FROM staff s JOIN tree t ON s.manager_id = t.emp_id
+)
+SELECT s.emp_id, t.root_id, CAST(t.level AS INTEGER) AS level, t.path, t.emp_id IS NOT NULL AS reachable
+FROM staff s LEFT JOIN tree t ON s.emp_id = t.emp_id
+"""
