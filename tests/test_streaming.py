@@ -126,3 +126,16 @@ def test_late_drops_and_timeouts(spark, sf0001):
     sessions = jobs.session_timeouts(spark, source, f"{work}/sessions", f"{work}/ck2", files_per_trigger=1)
     assert sessions.where("session_end <= session_start OR events < 1").count() == 0
     assert sessions.select("user_id", "session_start").distinct().count() == sessions.count()
+
+
+def test_bounded_state_windows_are_final(spark, sf0001):
+    work, folders = staged(spark, load(spark, sf0001, "activity"), "ingest_time", 3)
+    source = f"{work}/src"
+    feed(folders, source)
+    emitted = jobs.tumbling_counts(spark, source, f"{work}/w", f"{work}/ck", files_per_trigger=1, delay="4 days")
+    exact = jobs.tumbling_counts(spark, source, f"{work}/all", f"{work}/ck2", files_per_trigger=1)
+    assert emitted.count() > 0
+    assert emitted.exceptAll(exact).count() == 0
+    sessions = jobs.user_sessions(spark, source, f"{work}/s", f"{work}/ck3", files_per_trigger=1, delay="4 days")
+    every = jobs.user_sessions(spark, source, f"{work}/s_all", f"{work}/ck4", files_per_trigger=1)
+    assert sessions.exceptAll(every).count() == 0
