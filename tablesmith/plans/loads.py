@@ -11,7 +11,7 @@ from tablesmith.operators.dedup import current_purchases, latest_per_key, purcha
 from tablesmith.operators.history import read_mark, rows_after, store_mark
 from tablesmith.operators.joins import bucketed_tables_join, chunked_broadcast_join
 from tablesmith.operators.metrics import lineage_table, observed
-from tablesmith.operators.pipeline import StepRegistry, apply_named
+from tablesmith.operators.steps import StepRegistry, apply_named
 from tablesmith.operators.quality import enforce_gate, gate_report
 from tablesmith.plans.purchases import CURRENT_PURCHASES_SQL
 from tablesmith.session import new_work_dir

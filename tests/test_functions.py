@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablesmith.functions.scalars import age_band, row_sum, safe_divide
 from tablesmith.functions.udfs import arrow_udf, capture_errors, min_max_scale_groups, register_sql_function, vectorised
-from tablesmith.operators.pipeline import StepRegistry, apply_named
+from tablesmith.operators.steps import StepRegistry, apply_named
 from tablesmith.operators.quality import describe, fill_with_mean, profile, rule_report
 from tablesmith.session import new_work_dir
 from tablesmith.sources.writers import read_table, write_table
