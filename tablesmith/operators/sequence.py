@@ -235,22 +235,26 @@ def exact_percentiles(
     Linear interpolation between order statistics at position
     ``p * (n - 1)`` from 0, so ``p = 0.5`` is the median (the mean of the two
     middle values when ``n`` is even).  Values are never gathered into one
-    task: ranks come from ``row_positions`` and only the needed order
-    statistics are picked out.
+    task: every row gets its rank and its group's size from
+    ``row_positions``, only the rows holding a needed order statistic pass
+    a filter, and one small aggregate combines them.
     """
-    spark = df.sparkSession
     data, keys, added = _prepare(df.where(F.col(value).isNotNull()).select(*by, value), by)
     ranked = row_positions(data, keys, [F.col(value).asc()], F.col(value), out="_pos", count_out="_n", slice_rows=slice_rows)
-    sizes = ranked.groupBy(*keys).agg(F.max("_n").alias("_n"))
-    probs = spark.createDataFrame([(float(p),) for p in probabilities], f"{p_out} double")
-    targets = sizes.crossJoin(F.broadcast(probs)).withColumn("_h", F.col(p_out) * (F.col("_n") - 1))
-    targets = targets.withColumn("_lo", F.floor("_h").cast("int") + 1).withColumn("_hi", F.ceil("_h").cast("int") + 1)
-    wanted = targets.select(*keys, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
-    picked = _key_join(ranked.select(*keys, "_pos", value), wanted, [*keys, "_pos"], "left_semi")
-    lo = picked.select(*keys, F.col("_pos").alias("_lo"), F.col(value).alias("_v_lo"))
-    hi = picked.select(*keys, F.col("_pos").alias("_hi"), F.col(value).alias("_v_hi"))
-    res = _key_join(targets, lo, [*keys, "_lo"], "inner")
-    res = _key_join(res, hi, [*keys, "_hi"], "inner")
-    frac = F.col("_h") - F.floor("_h")
-    res = res.withColumn(out, F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo")))
-    return res.select(*by, p_out, out)
+    n = F.col("_n")
+    needed = F.lit(False)
+    aggs = [F.max("_n").alias("_n")]
+    for i, p in enumerate(probabilities):
+        h = F.lit(float(p)) * (n - 1)
+        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
+        needed = needed | (F.col("_pos") == lo) | (F.col("_pos") == hi)
+        aggs.append(F.max(F.when(F.col("_pos") == lo, F.col(value))).alias(f"_lo{i}"))
+        aggs.append(F.max(F.when(F.col("_pos") == hi, F.col(value))).alias(f"_hi{i}"))
+    picked = ranked.where(needed).groupBy(*keys).agg(*aggs)
+    entries = []
+    for i, p in enumerate(probabilities):
+        h = F.lit(float(p)) * (n - 1)
+        frac = h - F.floor(h)
+        interpolated = F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
+        entries.append(F.struct(F.lit(float(p)).alias(p_out), interpolated.alias(out)))
+    return picked.select(*by, F.inline(F.array(*entries)))

@@ -12,7 +12,7 @@ from tablesmith.operators.history import read_mark, rows_after, store_mark
 from tablesmith.operators.joins import bucketed_tables_join, chunked_broadcast_join
 from tablesmith.operators.metrics import lineage_table, observed
 from tablesmith.operators.steps import StepRegistry, apply_named
-from tablesmith.operators.quality import enforce_gate, gate_report
+from tablesmith.operators.quality import QualityGateError, enforce_gate, gate_report
 from tablesmith.plans.purchases import CURRENT_PURCHASES_SQL
 from tablesmith.session import new_work_dir
 from tablesmith.sources.tables import PURCHASES_SCHEMA, load
@@ -39,8 +39,6 @@ def gated_load(spark: SparkSession, purchases: DataFrame, report_path: str, targ
 
 def purchase_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """The gate report for the purchases table (the load itself stops on a failed check)."""
-    from tablesmith.operators.quality import QualityGateError
-
     run_dir = new_work_dir(spark, "purchase-gate")
     try:
         gated_load(spark, load(spark, root, "purchases"), f"{run_dir}/report", f"{run_dir}/target")

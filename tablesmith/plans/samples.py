@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
@@ -90,8 +90,6 @@ FROM scoring_samples
 
 def churn_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Category index, assembled features and scaled features per sample, as arrays."""
-    from pyspark.ml import Pipeline
-
     rows = model_rows(spark, root)
     model = Pipeline(stages=feature_stages("category", NUMERIC)).fit(rows)
     out = model.transform(rows)
