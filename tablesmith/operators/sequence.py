@@ -74,11 +74,17 @@ def count_at_or_below(cuts: Column, value: Column, steps: int = SEARCH_STEPS) ->
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
 
 
-def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows: int | None = None) -> DataFrame:
+LAST_SLICE = 1 << 30
+
+
+def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows: int | None = None,
+                nulls_last: bool = False) -> DataFrame:
     """Add ``_slice``: the row's slice within its ``by`` group along ``slice_on``.
 
     ``slice_on`` is numeric and non-decreasing in the wanted order (negate a
-    value for a descending order).  A NULL goes to slice 0.
+    value for a descending order).  Rows with equal ``slice_on`` always share
+    a slice.  A NULL goes to the first slice, or after all others with
+    ``nulls_last``.
     """
     limit = _slice_rows(df, slice_rows)
     keyed = df.withColumn("_slice_on", slice_on.cast("double"))
@@ -90,8 +96,11 @@ def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows:
         *by, F.filter("_sorted", lambda x, i: (i + 1) % SAMPLES_PER_SLICE == 0).alias("_cuts")
     )
     joined = _key_join(keyed, cuts, by, "left", broadcast=True)
-    slice_no = F.when(F.col("_cuts").isNull() | F.col("_slice_on").isNull(), F.lit(0)).otherwise(
-        count_at_or_below(F.col("_cuts"), F.col("_slice_on"))
+    null_slice = F.lit(LAST_SLICE if nulls_last else 0)
+    slice_no = (
+        F.when(F.col("_cuts").isNull(), F.lit(0))
+        .when(F.col("_slice_on").isNull(), null_slice)
+        .otherwise(count_at_or_below(F.col("_cuts"), F.col("_slice_on")))
     )
     return joined.withColumn(SLICE, slice_no.cast("int")).drop("_cuts", "_slice_on")
 
@@ -207,18 +216,32 @@ def neighbours(
 ) -> DataFrame:
     """``lag`` and ``lead`` of ``value`` within ``by`` by ``order``.
 
-    Rows are numbered with ``row_positions`` and matched to the row one
-    position away by an equi-join on ``(by, position)``, which hashes evenly
-    however large one key is.
+    ``lag`` and ``lead`` run inside each slice; the first and last row of a
+    slice take their neighbour from the previous or next slice of the same
+    key, found in a small per-slice table of first and last values.
     """
-    pos = row_positions(df, by, order, slice_on, out="_pos", slice_rows=slice_rows)
-    result = pos
-    for out, shift in ((prev_out, 1), (next_out, -1)):
-        if not out:
-            continue
-        side = pos.select(*by, (F.col("_pos") + shift).alias("_pos"), F.col(value).alias(out))
-        result = _key_join(result, side, [*by, "_pos"], "left")
-    return result.drop("_pos")
+    data, keys, added = _prepare(df, by)
+    sliced = with_slices(data, keys, slice_on, slice_rows)
+    local = Window.partitionBy(*keys, SLICE).orderBy(*_ordering(order))
+    sliced = sliced.withColumns({
+        "_lag": F.lag(value).over(local), "_lead": F.lead(value).over(local), "_rn": F.row_number().over(local),
+    })
+    stats = sliced.groupBy(*keys, SLICE).agg(
+        F.min_by(value, "_rn").alias("_first_v"), F.max_by(value, "_rn").alias("_last_v"), F.max("_rn").alias("_rows"),
+    )
+    across = Window.partitionBy(*keys).orderBy(SLICE)
+    stats = stats.select(
+        *keys, SLICE, "_rows",
+        F.lag("_last_v").over(across).alias("_prev_last"), F.lead("_first_v").over(across).alias("_next_first"),
+    )
+    joined = _key_join(sliced, stats, [*keys, SLICE], "inner")
+    cols = {}
+    if prev_out:
+        cols[prev_out] = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_lag"))
+    if next_out:
+        cols[next_out] = F.when(F.col("_rn") == F.col("_rows"), F.col("_next_first")).otherwise(F.col("_lead"))
+    joined = joined.withColumns(cols).drop(SLICE, "_lag", "_lead", "_rn", "_rows", "_prev_last", "_next_first")
+    return joined.drop("_all") if added else joined
 
 
 def exact_percentiles(

@@ -89,3 +89,15 @@ def test_empty_input(spark):
     empty = spark.createDataFrame([], "k long, t timestamp, v double")
     assert row_positions(empty, ["k"], ["t"], F.unix_micros("t")).count() == 0
     assert exact_percentiles(empty, [], "v", [0.5]).count() == 0
+
+
+@pytest.mark.parametrize("slice_rows", [None, 5])
+def test_ranks_with_nulls(spark, rows, slice_rows):
+    data = rows.where("k IS NOT NULL")
+    got = ranks(data, ["k"], "v", True, [F.col("id").asc()], slice_rows=slice_rows)
+    w = Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last())
+    want = data.select(
+        "id", F.rank().over(w).alias("rank"), F.dense_rank().over(w).alias("dense_rank"),
+        F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last(), "id")).alias("row_number"),
+    )
+    assert sorted(got.select("id", "rank", "dense_rank", "row_number").collect()) == sorted(want.collect())
