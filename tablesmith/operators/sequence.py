@@ -262,7 +262,7 @@ def exact_percentiles(
     ``row_positions``, only the rows holding a needed order statistic pass
     a filter, and one small aggregate combines them.
     """
-    data, keys, added = _prepare(df.where(F.col(value).isNotNull()).select(*by, value), by)
+    data, keys, _ = _prepare(df.where(F.col(value).isNotNull()).select(*by, value), by)
     ranked = row_positions(data, keys, [F.col(value).asc()], F.col(value), out="_pos", count_out="_n", slice_rows=slice_rows)
     n = F.col("_n")
     needed = F.lit(False)

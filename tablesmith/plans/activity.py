@@ -500,3 +500,29 @@ def activity_props_keys(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.coalesce(F.element_at("m", F.col("prop_key")), F.lit("")) == "").alias("empty_values"),
     )
+
+
+PROPS_DEAD_LETTERS_SQL = """
+WITH t AS (SELECT event_id, props, coalesce(json_valid(props), false) AS valid FROM activity),
+o AS (SELECT *, CASE WHEN valid THEN json_type(props) = 'OBJECT' ELSE false END AS obj FROM t),
+m AS (SELECT *,
+        CASE WHEN obj AND json_type(props, '$.ms') IN ('BIGINT', 'UBIGINT')
+             AND CAST(json_extract_string(props, '$.ms') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+        THEN CAST(json_extract_string(props, '$.ms') AS INTEGER) END AS ms_value
+      FROM o),
+e AS (SELECT *, CASE WHEN props IS NULL THEN 'null_input' WHEN NOT obj THEN 'malformed'
+                     WHEN ms_value IS NULL THEN 'bad_field' END AS error FROM m)
+SELECT event_id, CASE WHEN obj THEN json_extract_string(props, '$.page') END AS page,
+  CASE WHEN error IS NULL THEN ms_value END AS ms, error IS NOT NULL AS failed, error
+FROM e
+"""
+
+DEAD_LETTER_RUN_SUMMARY_SQL = f"""
+WITH p AS ({PROPS_DEAD_LETTERS_SQL})
+SELECT count(*) AS input_rows, count(*) FILTER (WHERE NOT failed) AS output_rows,
+  count(*) FILTER (WHERE failed) AS error_rows, CAST(0 AS BIGINT) AS filtered_rows,
+  count(*) FILTER (WHERE error = 'null_input') AS error_null_input,
+  count(*) FILTER (WHERE error = 'malformed') AS error_malformed,
+  count(*) FILTER (WHERE error = 'bad_field') AS error_bad_field
+FROM p
+"""
