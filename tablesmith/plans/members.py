@@ -374,3 +374,62 @@ a AS (SELECT * FROM t QUALIFY count(*) OVER (PARTITION BY member_id) > 1)
 SELECT *, 'null_key' AS reason FROM member_feed WHERE member_id IS NULL
 UNION ALL SELECT *, 'ambiguous_key' FROM a
 """
+
+
+CHURN_HORIZON_DAYS = 30
+
+
+def member_churn_labels(spark: SparkSession, root: str, horizon_days: int = CHURN_HORIZON_DAYS) -> DataFrame:
+    """Label members churned when no activity follows their last purchase within the horizon.
+
+    Per member with a current, non-cancelled purchase: ``active_after`` is
+    whether any distinct activity event of that user falls in
+    (last purchase, last purchase + horizon]; ``churned`` is its negation,
+    NULL when activity data does not cover the whole window.  Activity is
+    first reduced to one row per user and day (first and last event time),
+    so a very active user adds at most one row per day; the window is
+    matched day by day with an equi-join, and only its first and last day
+    need the exact times.
+    """
+    cur = current_purchases(load(spark, root, "purchases")).where(
+        (F.col("status") != "cancelled") & F.col("member_id").isNotNull()
+    )
+    last = cur.groupBy("member_id").agg(F.max("purchased_at").alias("last_purchase_at"))
+    last = last.withColumn("_until", F.col("last_purchase_at") + F.expr(f"INTERVAL {int(horizon_days)} DAYS"))
+    events = distinct_events(load(spark, root, "activity"))
+    days = events.where(F.col("user_id").isNotNull()).groupBy(
+        "user_id", F.to_date("event_time").alias("_day")
+    ).agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"))
+    probe = last.select(
+        "member_id", "last_purchase_at", "_until",
+        F.explode(F.sequence(F.to_date("last_purchase_at"), F.to_date("_until"))).alias("_pday"),
+    )
+    hits = probe.join(days, (probe["member_id"] == days["user_id"]) & (probe["_pday"] == days["_day"]))
+    hits = hits.where((F.col("_last") > F.col("last_purchase_at")) & (F.col("_first") <= F.col("_until")))
+    active = hits.select(F.col("member_id").alias("_active_id")).distinct()
+    span = events.agg(F.min("event_time").alias("_from"), F.max("event_time").alias("_to"))
+    labelled = last.join(active, last["member_id"] == active["_active_id"], "left").crossJoin(F.broadcast(span))
+    active_after = F.col("_active_id").isNotNull()
+    covered = (F.col("last_purchase_at") >= F.col("_from")) & (F.col("_until") <= F.col("_to"))
+    return labelled.select(
+        "member_id", "last_purchase_at", active_after.alias("active_after"),
+        F.when(covered, ~active_after).alias("churned"),
+    )
+
+
+MEMBER_CHURN_LABELS_SQL = """
+WITH cur AS (SELECT * FROM purchases
+  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY updated_at DESC, status DESC,
+    member_id DESC NULLS LAST, sku DESC NULLS LAST, category DESC NULLS LAST, unit_price DESC NULLS LAST,
+    quantity DESC NULLS LAST, currency DESC NULLS LAST, channel DESC NULLS LAST, purchased_at DESC NULLS LAST) = 1),
+l AS (SELECT member_id, max(purchased_at) AS last_purchase_at FROM cur
+      WHERE status <> 'cancelled' AND member_id IS NOT NULL GROUP BY 1),
+e AS (SELECT DISTINCT event_id, user_id, event_time FROM activity),
+a AS (SELECT DISTINCT l.member_id FROM l JOIN e ON e.user_id = l.member_id
+      AND e.event_time > l.last_purchase_at AND e.event_time <= l.last_purchase_at + INTERVAL 30 DAYS),
+s AS (SELECT min(event_time) AS t0, max(event_time) AS t1 FROM e)
+SELECT l.member_id, l.last_purchase_at, a.member_id IS NOT NULL AS active_after,
+  CASE WHEN l.last_purchase_at >= s.t0 AND l.last_purchase_at + INTERVAL 30 DAYS <= s.t1
+       THEN a.member_id IS NULL END AS churned
+FROM l LEFT JOIN a ON l.member_id = a.member_id, s
+"""

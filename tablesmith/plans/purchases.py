@@ -325,3 +325,36 @@ SELECT category, month, count(*) AS delivered, count(*) FILTER (WHERE returned_a
   count(*) FILTER (WHERE returned_at > delivered_at) / count(*) AS refund_rate
 FROM c JOIN e USING (purchase_id) WHERE delivered_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+def purchase_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Category pairs bought by the same member in the same week, with basket and member counts.
+
+    A basket is one member's distinct categories in one UTC week (Monday
+    start) over current, non-cancelled purchases.  Baskets are built with a
+    map-side combined set per (member, week), bounded by the number of
+    categories, so a heavy member costs nothing extra.
+    """
+    cur = current_purchases(load(spark, root, "purchases")).where(
+        (F.col("status") != "cancelled") & F.col("member_id").isNotNull() & F.col("category").isNotNull()
+    )
+    baskets = cur.groupBy("member_id", F.date_trunc("week", "purchased_at").alias("week")).agg(
+        F.array_sort(F.collect_set(F.lower(F.trim("category")))).alias("cats")
+    )
+    pairs = baskets.select("member_id", "cats", F.explode("cats").alias("category_a"))
+    pairs = pairs.select("member_id", "category_a", F.explode("cats").alias("category_b"))
+    pairs = pairs.where(F.col("category_a") < F.col("category_b"))
+    return pairs.groupBy("category_a", "category_b").agg(
+        F.count(F.lit(1)).alias("baskets"), F.count_distinct("member_id").alias("members")
+    )
+
+
+PURCHASE_BASKET_PAIRS_SQL = f"""
+WITH cur AS ({CURRENT_PURCHASES_SQL}),
+b AS (SELECT DISTINCT member_id, date_trunc('week', purchased_at AT TIME ZONE 'UTC') AS week,
+        lower(trim(category)) AS category
+      FROM cur WHERE status <> 'cancelled' AND member_id IS NOT NULL AND category IS NOT NULL)
+SELECT x.category AS category_a, y.category AS category_b, count(*) AS baskets, count(DISTINCT x.member_id) AS members
+FROM b x JOIN b y ON x.member_id = y.member_id AND x.week = y.week AND x.category < y.category
+GROUP BY 1, 2
+"""
