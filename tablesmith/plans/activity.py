@@ -25,8 +25,8 @@ from tablesmith.operators.joins import adaptive_salted_join, hot_keys, hot_split
 from tablesmith.operators.layout import compact, zorder_write
 from tablesmith.operators.metrics import observed_ingest
 from tablesmith.operators.quality import flag_outliers_iqr, score_outliers_z
-from tablesmith.operators.sequence import exact_percentiles, neighbours
-from tablesmith.session import new_work_dir
+from tablesmith.operators.sequence import exact_percentiles, forward_fill, neighbours, running_sum
+from tablesmith.session import cut_lineage, new_work_dir
 from tablesmith.sources.databases import topic_records
 from tablesmith.sources.tables import ACTIVITY_SCHEMA, load
 from tablesmith.sources.writers import TableRepository, read_published, with_load_time, write_table
@@ -526,3 +526,72 @@ SELECT count(*) AS input_rows, count(*) FILTER (WHERE NOT failed) AS output_rows
   count(*) FILTER (WHERE error = 'bad_field') AS error_bad_field
 FROM p
 """
+
+
+SESSION_GAP_MINUTES = 5
+
+
+def activity_funnel(spark: SparkSession, root: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per day, sessions and the users reaching view, then add_to_cart, then purchase in one session.
+
+    Sessions split a user's distinct events (by time, then id) where the gap
+    to the previous event exceeds ``gap_minutes``; the day is the UTC date
+    of the session's first event.  A cart counts only after a view of the
+    same session, a purchase only after such a cart.  Every ordered step
+    (previous event, running session number, last view, last qualifying
+    cart) is a sliced pass, so one very active user is spread over many
+    tasks.  Each sliced pass reads its input twice (to sample cut points and
+    to do the work), so the chain is checkpointed between passes to keep
+    upstream work from being repeated.
+    """
+    events = distinct_events(load(spark, root, "activity")).where(F.col("user_id").isNotNull()).select(
+        "event_id", "user_id", "event_time", normalised_type().alias("event_type")
+    )
+    order = [F.col("event_time").asc(), F.col("event_id").asc()]
+    slice_on = F.unix_micros("event_time")
+    s = neighbours(events, ["user_id"], order, slice_on, "event_time", prev_out="_prev")
+    gap = F.unix_micros("event_time") - F.unix_micros("_prev") > gap_minutes * 60 * 1_000_000
+    s = cut_lineage(s.withColumn("_new", F.when(F.col("_prev").isNull() | gap, 1).otherwise(0)))
+    s = cut_lineage(running_sum(s, ["user_id"], order, slice_on, "_new", "_session"))
+    s = s.withColumn("_view_mark", F.when(F.col("event_type") == "view", F.col("_session")))
+    s = cut_lineage(forward_fill(s, ["user_id"], order, slice_on, "_view_mark", "_last_view"))
+    s = s.withColumn("_cart_ok", (F.col("event_type") == "add_to_cart") & (F.col("_last_view") == F.col("_session")))
+    s = s.withColumn("_cart_mark", F.when(F.col("_cart_ok"), F.col("_session")))
+    s = forward_fill(s, ["user_id"], order, slice_on, "_cart_mark", "_last_cart")
+    s = s.withColumn("_buy_ok", (F.col("event_type") == "purchase") & (F.col("_last_cart") == F.col("_session")))
+    sessions = s.groupBy("user_id", "_session").agg(
+        F.min("event_time").alias("_start"),
+        F.max(F.col("event_type") == "view").alias("_viewed"),
+        F.max(F.coalesce("_cart_ok", F.lit(False))).alias("_carted"),
+        F.max(F.coalesce("_buy_ok", F.lit(False))).alias("_bought"),
+    )
+    return sessions.groupBy(F.to_date("_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct(F.when(F.col("_viewed"), F.col("user_id"))).alias("view_users"),
+        F.count_distinct(F.when(F.col("_carted"), F.col("user_id"))).alias("cart_users"),
+        F.count_distinct(F.when(F.col("_bought"), F.col("user_id"))).alias("purchase_users"),
+    )
+
+
+ACTIVITY_FUNNEL_SQL = f"""
+WITH e AS (SELECT event_id, user_id, event_time, lower(trim(event_type)) AS t FROM ({DISTINCT_EVENTS_SQL})
+           WHERE user_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                      OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 300000000 THEN 1 ELSE 0 END AS fresh
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time, event_id)),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY event_time, event_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sess FROM g),
+v AS (SELECT *, last(CASE WHEN t = 'view' THEN sess END IGNORE NULLS) OVER (PARTITION BY user_id
+        ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lv FROM s),
+c AS (SELECT *, coalesce(t = 'add_to_cart' AND lv = sess, false) AS cart_ok FROM v),
+c2 AS (SELECT *, last(CASE WHEN cart_ok THEN sess END IGNORE NULLS) OVER (PARTITION BY user_id
+        ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lc FROM c),
+b AS (SELECT *, coalesce(t = 'purchase' AND lc = sess, false) AS buy_ok FROM c2),
+ss AS (SELECT user_id, sess, min(event_time) AS start, bool_or(t = 'view') AS viewed,
+         bool_or(cart_ok) AS carted, bool_or(buy_ok) AS bought FROM b GROUP BY 1, 2)
+SELECT CAST(start AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sessions,
+  count(DISTINCT user_id) FILTER (WHERE viewed) AS view_users,
+  count(DISTINCT user_id) FILTER (WHERE carted) AS cart_users,
+  count(DISTINCT user_id) FILTER (WHERE bought) AS purchase_users
+FROM ss GROUP BY 1
+"""
