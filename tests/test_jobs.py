@@ -152,3 +152,38 @@ def test_catalog_objects_exist(spark, sf001, name):
     getattr(members, name)(spark, sf001)
     assert spark.catalog.tableExists("members_published")
     assert spark.catalog.tableExists("premium_members")
+
+
+def test_funnel_on_built_rows(spark):
+    import datetime as dt
+
+    from tablesmith.session import new_work_dir
+
+    t0 = dt.datetime(2025, 1, 1, 10, 0, 0)
+    m = dt.timedelta(minutes=1)
+    d2 = dt.datetime(2025, 1, 2, 10, 0, 0)
+    # Made-up events: user 1 has a full funnel, then a session with a cart before any view and a
+    # purchase without a cart (the last view comes exactly five minutes later, same session);
+    # user 2 has three events at one instant, ordered by id; one replayed copy; one NULL user.
+    rows = [
+        (1, t0, t0, 1, "view", None),
+        (2, t0 + m, t0 + m, 1, "add_to_cart", None),
+        (3, t0 + 2 * m, t0 + 2 * m, 1, "Purchase ", 10.0),
+        (4, t0 + 7 * m + dt.timedelta(seconds=1), t0 + 8 * m, 1, "add_to_cart", None),
+        (5, t0 + 8 * m, t0 + 8 * m, 1, " VIEW", None),
+        (6, t0 + 9 * m, t0 + 9 * m, 1, "purchase", 5.0),
+        (7, t0 + 14 * m, t0 + 14 * m, 1, "view", None),
+        (8, d2, d2, 2, "view", None),
+        (9, d2, d2, 2, "add_to_cart", None),
+        (10, d2, d2, 2, "purchase", 3.0),
+        (10, d2, d2, 2, "purchase", 3.0),
+        (11, d2, d2, None, "view", None),
+    ]
+    schema = "event_id long, event_time timestamp, ingest_time timestamp, user_id long, event_type string, amount double"
+    root = new_work_dir(spark, "funnel")
+    df = spark.createDataFrame(rows, schema).withColumn("device", F.lit(None).cast("string")).withColumn(
+        "props", F.lit(None).cast("string"))
+    df.write.parquet(f"{root}/activity.parquet")
+    got = {r["day"].isoformat(): (r["sessions"], r["view_users"], r["cart_users"], r["purchase_users"])
+           for r in activity.activity_funnel(spark, root).collect()}
+    assert got == {"2025-01-01": (2, 1, 1, 1), "2025-01-02": (1, 1, 1, 1)}
