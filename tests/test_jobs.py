@@ -187,3 +187,12 @@ def test_funnel_on_built_rows(spark):
     got = {r["day"].isoformat(): (r["sessions"], r["view_users"], r["cart_users"], r["purchase_users"])
            for r in activity.activity_funnel(spark, root).collect()}
     assert got == {"2025-01-01": (2, 1, 1, 1), "2025-01-02": (1, 1, 1, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_row_per_feed_key(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    out = members.member_feed_one_per_key(spark, root)
+    feed = spark.read.parquet(f"{root}/member_feed.parquet")
+    assert out.exceptAll(feed).count() == 0
+    assert out.count() == out.select("member_id").distinct().count() == feed.select("member_id").distinct().count()
