@@ -22,10 +22,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One whole input row per key (NULL is a key); which one is open.
 
-    ``dropDuplicates`` aggregates with ``first`` and combines map-side, so a
-    hot key costs one row per task before the shuffle.
+    The other columns are kept together as one struct picked by
+    ``any_value``, so the row is always a real input row; the aggregate
+    combines map-side, so a hot key costs one row per task before the
+    shuffle.  (Written as an aggregate rather than ``dropDuplicates``, whose
+    plan Spark 4.1 fails to bind when followed by ``exceptAll``.)
     """
-    return df.dropDuplicates(list(keys))
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(F.any_value(F.struct(*rest)).alias("_row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in df.columns])
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
