@@ -61,5 +61,5 @@ def current_purchases(purchases: DataFrame) -> DataFrame:
 
 
 def distinct_events(activity: DataFrame) -> DataFrame:
-    """One row per ``event_id``; replayed rows are exact copies."""
-    return activity.dropDuplicates(["event_id"])
+    """One row per ``event_id``; replayed rows are exact copies, so any one stands for all."""
+    return one_per_key(activity, ["event_id"])
