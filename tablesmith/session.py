@@ -9,7 +9,6 @@ the system temp directory, so tests and laptops work without set-up.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,8 +36,6 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
-        if root.startswith("file:") and not root.startswith("file://"):
-            root = root[len("file:"):]
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -52,11 +49,22 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared root for one job run."""
-    path = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, unique folder path under the shared root for one job run.
+
+    Spark's writers create it, on whichever file system the path names.
+    """
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared root and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps columns prunable, gives the
+    optimiser a measured size and survives lost executors.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
