@@ -51,6 +51,16 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def with_ends(values: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
+    """``values`` with ``end`` put behind every run of ``counts`` values."""
+    out = np.empty(len(values) + len(counts), dtype=values.dtype)
+    stops = np.cumsum(counts + 1) - 1
+    keep = np.ones(len(out), dtype=bool)
+    keep[stops] = False
+    out[keep], out[stops] = values, end
+    return out
+
+
 class TextEncoder:
     """Token ids of whole texts, with every distinct word encoded once.
 
@@ -124,12 +134,7 @@ class TextEncoder:
         out = ids[expand((np.cumsum(sizes) - sizes)[index], counts)]
         if end_id is None:
             return out, lengths
-        full = np.empty(len(out) + len(lengths), dtype=np.uint32)
-        stops = np.cumsum(lengths + 1) - 1
-        keep = np.ones(len(full), dtype=bool)
-        keep[stops] = False
-        full[keep], full[stops] = out, end_id
-        return full, lengths + 1
+        return with_ends(out, lengths, end_id), lengths + 1
 
 
 def default_vocabulary() -> str:
