@@ -17,6 +17,8 @@ HIDDEN = 16
 WINDOW = 16
 LANES = 512
 RATE = 0.08
+#: Symbols whose probabilities are computed at once.
+SCORED_AT_ONCE = 16_384
 
 
 @dataclass
@@ -75,20 +77,24 @@ def read_symbol(w: dict[str, np.ndarray], gates: np.ndarray, h: np.ndarray) -> t
     return new + z * (h - new), z, r, new, from_state[:, 2 * HIDDEN :]
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def choose(x: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probability of one column in each row of a softmax over ``x``, and its slope in ``x`` (which is overwritten)."""
+    rows = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    own = x[rows, chosen]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    if learn:
+        x /= -total[:, None]
+        x[rows, chosen] += 1
+    return own - np.log(total), x if learn else None
 
 
 def log_likelihood(w: dict[str, np.ndarray], shape: Shape, h: np.ndarray, symbols: np.ndarray, gradient: dict[str, np.ndarray] | None = None):
     """Natural log probability of each symbol after its state; with ``gradient``, also its slope in the state."""
-    rows, classes = np.arange(len(symbols)), shape.class_of(symbols)
-    p = log_softmax(h @ w["class"] + w["class_bias"])
-    out = p[rows, classes]
-    slope = None
-    if gradient is not None:
-        error = -np.exp(p)
-        error[rows, classes] += 1
+    classes, learn, slope = shape.class_of(symbols), gradient is not None, None
+    out, error = choose(h @ w["class"] + w["class_bias"], classes, learn)
+    if learn:
         gradient["class"], gradient["class_bias"] = h.T @ error, error.sum(axis=0)
         slope = error @ w["class"].T
         gradient["member"], gradient["member_bias"] = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
@@ -99,12 +105,9 @@ def log_likelihood(w: dict[str, np.ndarray], shape: Shape, h: np.ndarray, symbol
         if b - a < 2 or not len(own):
             continue
         state = h[own]
-        p = log_softmax(state @ w["member"][:, a:b] + w["member_bias"][a:b])
-        place = np.arange(len(own)), symbols[own] - a
-        out[own] += p[place]
-        if gradient is not None:
-            error = -np.exp(p)
-            error[place] += 1
+        found, error = choose(state @ w["member"][:, a:b] + w["member_bias"][a:b], symbols[own] - a, learn)
+        out[own] += found
+        if learn:
             gradient["member"][:, a:b], gradient["member_bias"][a:b] = state.T @ error, error.sum(axis=0)
             slope[own] += error @ w["member"][:, a:b].T
     return out, slope
@@ -169,17 +172,20 @@ def score(w: dict[str, np.ndarray], shape: Shape, symbols: np.ndarray, lengths:
     starts, sizes = (np.cumsum(lengths) - lengths)[order], lengths[order]
     out, h = np.zeros(len(lengths)), np.zeros((len(lengths), HIDDEN), np.float32)
     last = np.full(len(lengths), shape.start)
-    for t0 in range(0, int(sizes.max(initial=0)), WINDOW):
-        states, targets, rows = [], [], []
-        for t in range(t0, min(t0 + WINDOW, int(sizes[0]))):
-            n = int(np.searchsorted(-sizes, -t, side="left"))
-            h = read_symbol(w, w["input"][last[:n]], h[:n])[0]
-            last = symbols[starts[:n] + t]
-            states.append(h)
-            targets.append(last)
-            rows.append(np.arange(n))
-        found, _ = log_likelihood(w, shape, np.concatenate(states), np.concatenate(targets))
-        out += np.bincount(np.concatenate(rows), found, len(out))
+    states, targets, rows, waiting = [], [], [], 0
+    longest = int(sizes.max(initial=0))
+    for t in range(longest):
+        n = int(np.searchsorted(-sizes, -t, side="left"))
+        h = read_symbol(w, w["input"][last[:n]], h[:n])[0]
+        last = symbols[starts[:n] + t]
+        states.append(h)
+        targets.append(last)
+        rows.append(np.arange(n))
+        waiting += n
+        if waiting >= SCORED_AT_ONCE or t == longest - 1:
+            found, _ = log_likelihood(w, shape, np.concatenate(states), np.concatenate(targets))
+            out += np.bincount(np.concatenate(rows), found, len(out))
+            states, targets, rows, waiting = [], [], [], 0
     back = np.empty_like(out)
     back[order] = out
     return back
