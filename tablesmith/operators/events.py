@@ -33,6 +33,12 @@ def clean_events(activity: DataFrame) -> DataFrame:
     )
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else; false for NULL."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & text.rlike(r"\}\s*$"), F.lit(False))
+
+
 PROPS_SCHEMA = "page string, ms int"
 
 
@@ -46,7 +52,7 @@ def parse_props(df: DataFrame, column: str = "props") -> DataFrame:
     generated code and is evaluated once per row.
     """
     text = F.col(column)
-    is_object = F.json_object_keys(text).isNotNull()
+    is_object = is_json_object(text)
     parsed = F.from_json(text, PROPS_SCHEMA)
     error = (
         F.when(text.isNull(), F.lit("null_input"))

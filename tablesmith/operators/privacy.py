@@ -6,10 +6,9 @@ column list; unknown roles see nothing (deny by default).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,17 +50,16 @@ def secure_view(df: DataFrame, caller: dict) -> DataFrame:
     return secure_rows(df, caller).select(*visible_columns(df.columns, caller))
 
 
-def protect_key_in_plans(spark: SparkSession, key_hex: str) -> None:
-    """Redact the key's text from plan strings (``explain`` output and logs)."""
-    pattern = re.escape(key_hex)
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    if current and pattern in current:
-        return
-    spark.conf.set("spark.sql.redaction.string.regex", f"{current}|{pattern}" if current else pattern)
+CIPHER_KEY = "_cipher_key"
 
 
-def _key(key_hex: str) -> Column:
-    return F.unhex(F.lit(key_hex))
+def with_key(df: DataFrame, key_hex: str) -> DataFrame:
+    """Add the key as a column from a one-row table.
+
+    A literal would show in plans and in the event log; data does not.
+    """
+    key = df.sparkSession.createDataFrame([(bytearray.fromhex(key_hex),)], f"{CIPHER_KEY} binary")
+    return df.crossJoin(F.broadcast(key))
 
 
 def encrypt_columns(df: DataFrame, columns: Sequence[str], key_hex: str) -> DataFrame:
@@ -70,21 +68,17 @@ def encrypt_columns(df: DataFrame, columns: Sequence[str], key_hex: str) -> Data
     GCM authenticates the token, so a wrong key or a damaged token fails to
     decrypt instead of giving garbage.  The key must be 16, 24 or 32 bytes.
     """
-    spark = df.sparkSession
-    protect_key_in_plans(spark, key_hex)
-    enc = {c: F.regexp_replace(F.base64(F.aes_encrypt(F.col(c), _key(key_hex), F.lit("GCM"))), r"\s", "") for c in columns}
-    return df.withColumns({c: F.when(F.col(c).isNotNull(), e) for c, e in enc.items()})
+    enc = {c: F.regexp_replace(F.base64(F.aes_encrypt(F.col(c), F.col(CIPHER_KEY), F.lit("GCM"))), r"\s", "") for c in columns}
+    return with_key(df, key_hex).withColumns({c: F.when(F.col(c).isNotNull(), e) for c, e in enc.items()}).drop(CIPHER_KEY)
 
 
 def decrypt_columns(df: DataFrame, columns: Sequence[str], key_hex: str) -> DataFrame:
     """Reverse ``encrypt_columns``; a wrong key or damaged token gives NULL."""
-    spark = df.sparkSession
-    protect_key_in_plans(spark, key_hex)
     dec = {
-        c: F.try_aes_decrypt(F.try_to_binary(F.col(c), F.lit("base64")), _key(key_hex), F.lit("GCM")).cast("string")
+        c: F.try_aes_decrypt(F.try_to_binary(F.col(c), F.lit("base64")), F.col(CIPHER_KEY), F.lit("GCM")).cast("string")
         for c in columns
     }
-    return df.withColumns(dec)
+    return with_key(df, key_hex).withColumns(dec).drop(CIPHER_KEY)
 
 
 def audit_columns(df: DataFrame, user: str, operation: str, at: str | None = None) -> DataFrame:

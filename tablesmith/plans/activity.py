@@ -362,8 +362,13 @@ ACTIVITY_DYNAMIC_OVERWRITE_SQL = INGEST_ACTIVITY_SQL
 
 
 def activity_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of raw activity rows (no replacement)."""
-    return load(spark, root, "activity").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible sample of raw activity rows (no replacement).
+
+    A seeded hash of the row decides, so the draw does not depend on how the
+    table is split; exact copies are drawn together.
+    """
+    rows = load(spark, root, "activity")
+    return rows.where(F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(1_000_000)) < round(fraction * 1_000_000))
 
 
 def props_dead_letter_split(spark: SparkSession, activity: DataFrame, run_dir: str, dead_letters: str) -> DataFrame:

@@ -148,7 +148,7 @@ def export_copies(spark: SparkSession, df: DataFrame, root: str, mode: str = "ov
     for fmt, options in EXPORT_FORMATS.items():
         path = f"{root}/{fmt}"
         write_table(df, path, fmt=fmt, mode=mode, options=options)
-        read_opts = {"header": "true"} if fmt == "csv" else None
+        read_opts = {"header": "true", "multiLine": "true"} if fmt == "csv" else None
         copies[fmt] = read_table(spark, path, fmt, PURCHASES_SCHEMA, read_opts)
     return copies
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pandas as pd
 import pytest
@@ -102,6 +103,15 @@ def test_formats_round_trip_and_modes(spark):
 
 def test_inferred_csv(spark):
     root = new_work_dir(spark, "infer")
+    os.makedirs(root)
     pd.DataFrame({"id": [1, 2], "name": ["a", "b"]}).to_csv(f"{root}/people.csv", index=False)
     df = read_table(spark, f"{root}/people.csv", "csv", options={"header": "true"}, infer_sample=1.0)
     assert dict(df.dtypes) == {"id": "int", "name": "string"}
+
+
+def test_json_object_alone(spark):
+    from tablesmith.operators.events import is_json_object
+
+    cases = {'{"a": 1}': True, ' {"a": {}} ': True, '{"a": 1} xyz': False, '{"a": 1}, {"b": 2}': False, "[1]": False, "": False, '{"a"': False}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", is_json_object(F.col("t")).alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == cases

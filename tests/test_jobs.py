@@ -13,7 +13,7 @@ from tablesmith.plans import activity, documents, members
 
 
 def american_soundex(name: str) -> str | None:
-    letters = [c for c in name.upper() if "A" <= c <= "Z"]
+    letters = [c.upper() for c in name if "A" <= c.upper() <= "Z" and c.isascii()]
     if not letters:
         return None
     codes = {**dict.fromkeys("BFPV", "1"), **dict.fromkeys("CGJKQSXZ", "2"), **dict.fromkeys("DT", "3"),

@@ -51,7 +51,7 @@ def test_encryption_round_trip_and_wrong_key(spark):
 def test_key_is_redacted_from_plans(spark):
     key = "ab" * 32
     df = spark.createDataFrame([(1, "x")], "id long, ssn string")
-    plan = encrypt_columns(df, ["ssn"], key)._jdf.queryExecution().toString()
+    plan = encrypt_columns(df, ["ssn"], key)._jdf.queryExecution().toString().lower()
     assert key not in plan
 
 

@@ -90,3 +90,10 @@ def test_dynamic_overwrite_leaves_other_dates(spark, sf001):
     assert sorted(os.listdir(keep)) == before
     out = activity.read_events(spark, target)
     assert out.count() == events.count() == out.select("event_id").distinct().count()
+
+
+def test_distinct_events_read_only_the_columns_a_report_uses(spark, sf0001):
+    from tablesmith.plans.activity import top_active_users
+
+    plan = top_active_users(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<event_id:bigint,user_id:bigint>" in plan

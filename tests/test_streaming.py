@@ -139,3 +139,18 @@ def test_bounded_state_windows_are_final(spark, sf0001):
     sessions = jobs.user_sessions(spark, source, f"{work}/s", f"{work}/ck3", files_per_trigger=1, delay="4 days")
     every = jobs.user_sessions(spark, source, f"{work}/s_all", f"{work}/ck4", files_per_trigger=1)
     assert sessions.exceptAll(every).count() == 0
+
+
+def test_messages_out_of_arrival_order_are_all_kept(spark, odd):
+    """Records arrive in the order of a hash; one made-up record holds a time that is none."""
+    records = load(spark, odd, "inbound_messages")
+    wrong = records.limit(1).withColumns(
+        {"value": F.lit('{"event_id": 1, "user_id": 2, "event_time": "garbage"}').cast("binary"), "msg_offset": F.lit(-1).cast("long")}
+    )
+    both = records.unionAll(wrong).withColumn("_order", F.xxhash64("topic", "kafka_partition", "msg_offset", "value"))
+    work, folders = staged(spark, both, "_order", 4)
+    feed(folders, f"{work}/source")
+    good = jobs.ingest_messages(spark, f"{work}/source", f"{work}/good", f"{work}/bad", f"{work}/checkpoint", 1)
+    bad = jobs.read_batches(spark, f"{work}/bad", jobs.QUARANTINE_SCHEMA)
+    assert bad.where("msg_offset = -1").count() == 1
+    assert good.count() + bad.count() == both.select(*jobs.RECORD_KEY).distinct().count()
