@@ -33,6 +33,8 @@ BLOCK = 128
 #: Share of a block's differences that its packed width must hold.
 PACKED_SHARE = 0.9
 END_ID = 2
+#: Text in one shard; each of its distinct words is encoded once.
+SHARD_BYTES = 16_000_000
 
 SHARD_SCHEMA = (
     "part int, start long, n_ids long, doc_ids array<long>, lengths array<int>, block_starts array<int>, blocks binary"
@@ -116,7 +118,7 @@ def token_shards(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=SHARD_BYTES):
                 ids, lengths = encoder(tokenizer).encode(piece.column("text"), end_id)
                 words, starts = pack_blocks(ids)
                 yield pa.RecordBatch.from_pydict(
