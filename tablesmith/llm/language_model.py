@@ -33,7 +33,7 @@ HEAD_WORDS = 200_000
 MEMBERS = 2_048
 MEMBER_CLASSES = 32
 TAIL_CLASSES = 32
-SCORE_BYTES = 32_000_000
+SCORE_BYTES = 20_000_000
 #: The end of a document counts as a word; no other word is empty.
 END = ""
 

@@ -34,7 +34,7 @@ BLOCK = 128
 PACKED_SHARE = 0.9
 END_ID = 2
 #: Text in one shard; each of its distinct words is encoded once.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 10_000_000
 
 SHARD_SCHEMA = (
     "part int, start long, n_ids long, doc_ids array<long>, lengths array<int>, block_starts array<int>, blocks binary"
