@@ -51,6 +51,18 @@ def capture_errors(fn: Callable, return_type: str) -> Callable[..., Column]:
     return F.pandas_udf(run, out_type)
 
 
+def caught(fn: Callable) -> Callable:
+    """``fn`` for use as a row function that returns ``(result, error)``; an exception becomes its text."""
+
+    def run(value):
+        try:
+            return fn(value), None
+        except Exception as exc:
+            return None, str(exc)
+
+    return run
+
+
 def register_sql_function(spark: SparkSession, name: str, fn: Callable, return_type: T.DataType | str) -> None:
     """Make a Python function callable from SQL as ``name``."""
     spark.udf.register(name, F.udf(fn, return_type, useArrow=True))

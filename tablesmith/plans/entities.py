@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.history import retain_history, snapshot_at_version, stamp_batch, state_as_of
-from tablesmith.operators.sequence import forward_fill
+from tablesmith.operators.sequence import exact_percentiles, forward_fill, neighbours
 from tablesmith.session import new_work_dir
 from tablesmith.sources.tables import ENTITY_LOG_SCHEMA, load
 from tablesmith.sources.writers import write_table
 
 AS_OF = "2025-02-15T00:00:00Z"
 RETENTION_CUTOFF = "2025-03-01T00:00:00Z"
+DURATIONS_CUT = "2025-03-15T00:00:00Z"
 
 
 def entity_state_rebuild(spark: SparkSession, root: str, as_of: str | None = AS_OF) -> DataFrame:
@@ -36,9 +37,9 @@ FROM c GROUP BY entity_id
 """
 
 
-def median_seq(log: DataFrame):
-    """The median ``seq`` of the log rounded down, as a one-row column source."""
-    return log.agg(F.floor(F.median("seq")).cast("long").alias("v"))
+def median_seq(log: DataFrame) -> DataFrame:
+    """The median ``seq`` of the log rounded down, as one row ``v``; no task holds all values."""
+    return exact_percentiles(log, [], "seq", [0.5]).select(F.floor("value").cast("long").alias("v"))
 
 
 def entity_snapshot_as_of(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
@@ -114,3 +115,20 @@ SELECT log_id, entity_id, event_timestamp, seq, value,
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled_value
 FROM entity_log
 """
+
+
+def entity_state_durations(spark: SparkSession, root: str, cut: str = DURATIONS_CUT) -> DataFrame:
+    """Seconds that each entity spent in each state up to a time at which open states are cut."""
+    log = load(spark, root, "entity_log").where(F.col("value").isNotNull() & (F.col("event_timestamp") <= F.lit(cut).cast("timestamp")))
+    rows = log.distinct().select("entity_id", "log_id", "seq", "value", F.unix_micros("event_timestamp").alias("at"))
+    nexts = neighbours(rows, ["entity_id"], [F.col("at"), F.col("seq"), F.col("log_id")], F.col("at"), "at", next_out="until")
+    spent = F.coalesce("until", F.unix_micros(F.lit(cut).cast("timestamp"))) - F.col("at")
+    return nexts.groupBy("entity_id", F.col("value").alias("state")).agg((F.sum(spent) / 1e6).alias("seconds"))
+
+
+ENTITY_STATE_DURATIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM entity_log WHERE event_timestamp <= TIMESTAMPTZ '2025-03-15 00:00:00+00' AND value IS NOT NULL),
+n AS (SELECT entity_id, value, epoch_us(event_timestamp) AS a,
+  epoch_us(coalesce(lead(event_timestamp) OVER (PARTITION BY entity_id ORDER BY event_timestamp, seq, log_id), TIMESTAMPTZ '2025-03-15 00:00:00+00')) AS b FROM d)
+SELECT entity_id, value AS state, sum(b - a) / 1e6 AS seconds FROM n GROUP BY ALL
+"""

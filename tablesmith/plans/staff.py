@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.functions.scalars import age_band
-from tablesmith.functions.masking import hash_value, mask_card, mask_email, mask_partial, mask_phone, redact
+from tablesmith.functions.masking import REDACTED, hash_value, mask_card, mask_email, mask_partial, mask_phone, redact
+from tablesmith.functions.udfs import caught, register_sql_function
 from tablesmith.operators.privacy import audit_columns, decrypt_columns, encrypt_columns, secure_rows, secure_view
 from tablesmith.operators.quality import rule_report
 from tablesmith.session import new_work_dir
@@ -383,3 +384,52 @@ WITH RECURSIVE tree(emp_id, root_id, level, path) AS (
 SELECT s.emp_id, t.root_id, CAST(t.level AS INTEGER) AS level, t.path, t.emp_id IS NOT NULL AS reachable
 FROM staff s LEFT JOIN tree t ON s.emp_id = t.emp_id
 """
+
+
+def has_check_digit(number: str | None) -> bool:
+    """Luhn check of a 16-digit card number with any blanks or dashes; raises ``ValueError`` if it is none."""
+    if number is None:
+        raise ValueError("null_input")
+    digits = number.replace(" ", "").replace("-", "")
+    if not (digits.isascii() and digits.isdigit()):
+        raise ValueError("not_digits")
+    if len(digits) != 16:
+        raise ValueError("bad_length")
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def staff_card_check(spark: SparkSession, root: str) -> DataFrame:
+    """Check every card number by a function that SQL calls as ``card_check``; errors stay with their row."""
+    register_sql_function(spark, "card_check", caught(has_check_digit), "valid boolean, error string")
+    staff = load(spark, root, "staff")
+    return spark.sql("SELECT emp_id, c.* FROM (SELECT emp_id, card_check(card_number) AS c FROM {staff})", staff=staff)
+
+
+STAFF_CARD_CHECK_SQL = """
+WITH c AS (SELECT emp_id, replace(replace(card_number, ' ', ''), '-', '') AS d FROM staff),
+e AS (SELECT *, CASE WHEN d IS NULL THEN 'null_input' WHEN NOT regexp_full_match(d, '[0-9]+') THEN 'not_digits' WHEN length(d) <> 16 THEN 'bad_length' END AS error FROM c)
+SELECT emp_id, CASE WHEN error IS NULL THEN list_sum(list_transform(range(16), lambda i:
+  CASE WHEN i % 2 = 1 THEN CAST(d[i + 1] AS INTEGER) ELSE (2 * CAST(d[i + 1] AS INTEGER)) // 10 + (2 * CAST(d[i + 1] AS INTEGER)) % 10 END)) % 10 = 0 END AS valid, error
+FROM e
+"""
+
+#: A run without white space that holds "@"; it is matched from its start only.
+EMAIL_RUN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D@]*+@[^\x20\x09-\x0D]*+"
+PHONE_FORMS = (
+    r"(?:\+1 )?(?<![0-9])(?:[0-9]{10}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3} [0-9]{3} [0-9]{4}|\([0-9]{3}\) [0-9]{3}-[0-9]{4})(?![0-9])"
+)
+
+
+def redact_contacts(df: DataFrame, column: str) -> DataFrame:
+    """Add ``<column>_redacted`` without email addresses and phone numbers, and ``redactions``, how many there were."""
+    without_emails = F.regexp_replace(column, EMAIL_RUN, REDACTED)
+    found = F.regexp_count(column, F.lit(EMAIL_RUN)) + F.regexp_count(without_emails, F.lit(PHONE_FORMS))
+    return df.withColumns({
+        f"{column}_redacted": F.regexp_replace(without_emails, PHONE_FORMS, REDACTED),
+        "redactions": F.coalesce(found, F.lit(0)).cast("int"),
+    })
+
+
+def staff_notes_redacted(spark: SparkSession, root: str) -> DataFrame:
+    """Notes on staff without email addresses and phone numbers, fit to be shared."""
+    return redact_contacts(load(spark, root, "staff").select("emp_id", "notes"), "notes").drop("notes")

@@ -116,6 +116,21 @@ def publish(df: DataFrame, table_root: str, partition_by: Sequence[str] = ()) ->
     return version
 
 
+def publish_together(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write new versions of several tables, then switch to all of them in one step; returns them as stored.
+
+    The pointer under ``root`` names every table's version.  If a write fails
+    it does not move, so readers never see some tables new and others old.
+    """
+    versions = {name: f"{root}/{name}/v-{uuid.uuid4().hex[:16]}" for name in tables}
+    for name, df in tables.items():
+        write_table(df, versions[name])
+    spark = next(iter(tables.values())).sparkSession
+    pointer = spark.createDataFrame(list(versions.items()), "name string, path string")
+    pointer.coalesce(1).write.mode("overwrite").json(f"{root}/{POINTER}")
+    return {name: spark.read.schema(df.schema).parquet(versions[name]) for name, df in tables.items()}
+
+
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """The published version folder of a table, or None before the first publish."""
     if not path_exists(spark, f"{table_root}/{POINTER}"):
