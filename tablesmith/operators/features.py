@@ -66,10 +66,15 @@ def feature_stages(category: str, numeric: Sequence[str]) -> list:
     ]
 
 
-def classifier_pipeline(category: str, numeric: Sequence[str], label: str, max_iter: int = 10) -> Pipeline:
-    """Feature stages plus logistic regression on the scaled vector, as one estimator."""
+def classifier_pipeline(category: str, numeric: Sequence[str], label: str, known: DataFrame, max_iter: int = 10) -> Pipeline:
+    """Feature stages plus logistic regression on the scaled vector, as one estimator.
+
+    The index covers the categories of ``known``, which holds all rows the model
+    may ever see, so a category without a training row does not stop scoring.
+    """
+    index, *stages = feature_stages(category, numeric)
     lr = LogisticRegression(featuresCol="scaled", labelCol=label, maxIter=max_iter)
-    return Pipeline(stages=[*feature_stages(category, numeric), lr])
+    return Pipeline(stages=[index.fit(known), *stages, lr])
 
 
 def positive_probability(col: str = "probability") -> Column:

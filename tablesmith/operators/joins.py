@@ -16,6 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.session import store
+
+#: Largest piece of a table that one chunk of ``chunked_broadcast_join`` sends to every task.
+MAX_PIECE_BYTES = 128 << 20
+#: The large side is read once for each chunk.
+MAX_CHUNKS = 16
+
 
 def hot_keys(df: DataFrame, key: str, threshold: int, out: str = "rows") -> DataFrame:
     """Keys (never NULL) whose row count is strictly above ``threshold``.
@@ -72,19 +79,20 @@ def hot_split_join(
 ) -> DataFrame:
     """Broadcast-join the hot keys' rows, shuffle-join the rest, then union.
 
-    ``hot`` is a one-column table of hot keys (from ``hot_keys``).  Only the
-    small side's rows for those keys are broadcast.
+    ``hot`` is a one-column table of hot keys (from ``hot_keys``).  The keys
+    and the small side's rows for them are stored, so Spark knows their size
+    and broadcasts them only while they are small.
     """
     if how not in ("inner", "left"):
         raise ValueError("hot-split joins support inner and left joins")
-    hot_keys_only = hot.select(F.col(hot.columns[0]).alias("_hot_key")).withColumn("_is_hot", F.lit(True))
-    flagged = large.join(F.broadcast(hot_keys_only), large[large_key] == F.col("_hot_key"), "left").drop("_hot_key")
+    hot_keys_only = store(hot.select(F.col(hot.columns[0]).alias("_hot_key"), F.lit(True).alias("_is_hot")), "hot-keys")
+    flagged = large.join(hot_keys_only, large[large_key] == F.col("_hot_key"), "left").drop("_hot_key")
     is_hot = F.coalesce(F.col("_is_hot"), F.lit(False))
     small_r = small.withColumnRenamed(small_key, "_small_key")
-    hot_small = small_r.join(F.broadcast(hot_keys_only), small_r["_small_key"] == F.col("_hot_key"), "left_semi")
+    hot_small = store(small_r.join(hot_keys_only, small_r["_small_key"] == F.col("_hot_key"), "left_semi"), "hot-rows")
     hot_part = flagged.where(is_hot).drop("_is_hot")
     cold_part = flagged.where(~is_hot).drop("_is_hot")
-    hot_joined = hot_part.join(F.broadcast(hot_small), hot_part[large_key] == hot_small["_small_key"], how)
+    hot_joined = hot_part.join(hot_small, hot_part[large_key] == hot_small["_small_key"], how)
     cold_joined = cold_part.join(small_r, cold_part[large_key] == small_r["_small_key"], how)
     return hot_joined.unionByName(cold_joined).drop("_small_key")
 
@@ -102,12 +110,12 @@ def adaptive_salted_join(
     """Salt only hot keys ``salts`` ways; every other key uses salt 0."""
     if how not in ("inner", "left"):
         raise ValueError("salted joins support inner and left joins")
-    hot_keys_only = hot.select(F.col(hot.columns[0]).alias("_hot_key")).withColumn("_is_hot", F.lit(True))
-    flagged = large.join(F.broadcast(hot_keys_only), large[large_key] == F.col("_hot_key"), "left").drop("_hot_key")
+    hot_keys_only = store(hot.select(F.col(hot.columns[0]).alias("_hot_key"), F.lit(True).alias("_is_hot")), "hot-keys")
+    flagged = large.join(hot_keys_only, large[large_key] == F.col("_hot_key"), "left").drop("_hot_key")
     salt = F.when(F.col("_is_hot"), row_salt(large, salts, salt_columns)).otherwise(F.lit(0))
     salted_large = flagged.withColumn("_salt", salt).drop("_is_hot")
     small_r = small.withColumnRenamed(small_key, "_small_key")
-    small_flag = small_r.join(F.broadcast(hot_keys_only), small_r["_small_key"] == F.col("_hot_key"), "left").drop("_hot_key")
+    small_flag = small_r.join(hot_keys_only, small_r["_small_key"] == F.col("_hot_key"), "left").drop("_hot_key")
     fan = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     replicated = small_flag.withColumn("_salt", F.explode(fan)).drop("_is_hot")
     joined = salted_large.join(
@@ -129,9 +137,16 @@ def chunked_broadcast_join(
 
     Each piece holds the medium rows with ``pmod(xxhash64(key), chunks) =
     i`` and meets only the large rows with the same chunk, so every large
-    row is joined exactly once and nothing is deduplicated.  Pick ``chunks``
-    so that ``size(medium) / chunks`` fits the broadcast limit.
+    row is joined exactly once and nothing is deduplicated.  There are more
+    chunks if the pieces would exceed ``MAX_PIECE_BYTES``, and one ordinary
+    join if that took more than ``MAX_CHUNKS``.
     """
+    size = int(str(medium._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    chunks = max(chunks, -(-size // MAX_PIECE_BYTES))
+    if chunks > MAX_CHUNKS:
+        renamed = medium.withColumnRenamed(medium_key, "_medium_key")
+        return large.join(renamed, large[large_key] == renamed["_medium_key"]).drop("_medium_key")
+
     def chunk_of(c: str) -> Column:
         return F.pmod(F.xxhash64(F.col(c)), F.lit(chunks))
 

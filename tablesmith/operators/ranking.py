@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesmith.operators.sequence import SLICE, _key_join, _prepare, with_slices
+from tablesmith.operators.sequence import CUT, SLICE, _key_join, _prepare, with_slices
 
 
 def ranks(
@@ -39,17 +39,17 @@ def ranks(
     sliced = sliced.withColumns({
         "_r": F.rank().over(by_value), "_d": F.dense_rank().over(by_value), "_n": F.row_number().over(by_row),
     })
-    stats = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_rows"), F.max("_d").alias("_values"))
+    stats = sliced.where(CUT).groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_rows"), F.max("_d").alias("_values"))
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select(
         *keys, SLICE,
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_off"),
         F.coalesce(F.sum("_values").over(before), F.lit(0)).alias("_value_off"),
     )
-    joined = _key_join(sliced, stats, [*keys, SLICE], "inner")
+    joined = _key_join(sliced, stats, [*keys, SLICE], "left", broadcast=True)
     joined = joined.withColumns({
-        rank_out: (F.col("_row_off") + F.col("_r")).cast("int"),
-        dense_out: (F.col("_value_off") + F.col("_d")).cast("int"),
-        row_out: (F.col("_row_off") + F.col("_n")).cast("int"),
-    }).drop(SLICE, "_r", "_d", "_n", "_row_off", "_value_off")
+        rank_out: (F.coalesce("_row_off", F.lit(0)) + F.col("_r")).cast("int"),
+        dense_out: (F.coalesce("_value_off", F.lit(0)) + F.col("_d")).cast("int"),
+        row_out: (F.coalesce("_row_off", F.lit(0)) + F.col("_n")).cast("int"),
+    }).drop(SLICE, CUT, "_r", "_d", "_n", "_row_off", "_value_off")
     return joined.drop("_all") if added else joined

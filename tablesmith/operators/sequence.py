@@ -18,8 +18,9 @@ These operators cut every large key into slices along its ordering column:
 
 The slice is a deterministic function of the row, so a recomputed task gets
 the same answer.  Work then runs per ``(key, slice)`` with ordinary windows,
-and a small per-slice summary (row count, sum, last value) carries state
-from one slice to the next.  Results equal the single-window answer.
+and a small per-slice summary (row count, sum, last value) of the keys that
+were cut carries state from one slice to the next.  It has about one row for
+every ``slice_rows`` rows, so it is broadcast and the rows are shuffled once.  Results equal the single-window answer.
 
 The slice size defaults to ``DEFAULT_SLICE_ROWS`` and can be set per session
 with the ``tablesmith.slice.rows`` configuration key.
@@ -33,6 +34,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+#: Whether the row's key was cut; only such keys carry anything from slice to slice.
+CUT = "_was_cut"
 DEFAULT_SLICE_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 20
 SAMPLE_SEED = 17
@@ -79,7 +82,7 @@ LAST_SLICE = 1 << 30
 
 def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows: int | None = None,
                 nulls_last: bool = False) -> DataFrame:
-    """Add ``_slice``: the row's slice within its ``by`` group along ``slice_on``.
+    """Add ``_was_cut`` and ``_slice``, the row's slice within its ``by`` group along ``slice_on``.
 
     ``slice_on`` is numeric and non-decreasing in the wanted order (negate a
     value for a descending order).  Rows with equal ``slice_on`` always share
@@ -102,7 +105,7 @@ def with_slices(df: DataFrame, by: Sequence[str], slice_on: Column, slice_rows:
         .when(F.col("_slice_on").isNull(), null_slice)
         .otherwise(count_at_or_below(F.col("_cuts"), F.col("_slice_on")))
     )
-    return joined.withColumn(SLICE, slice_no.cast("int")).drop("_cuts", "_slice_on")
+    return joined.withColumns({SLICE: slice_no.cast("int"), CUT: F.col("_cuts").isNotNull()}).drop("_cuts", "_slice_on")
 
 
 def _ordering(order: Sequence[Column | str]) -> list[Column]:
@@ -133,14 +136,18 @@ def row_positions(
     sliced = with_slices(data, keys, slice_on, slice_rows)
     local = Window.partitionBy(*keys, SLICE).orderBy(*_ordering(order))
     sliced = sliced.withColumn("_local", F.row_number().over(local))
-    stats = sliced.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_slice_rows"))
+    if count_out:
+        sliced = sliced.withColumn("_uncut", F.count(F.lit(1)).over(Window.partitionBy(*keys, SLICE)))
+    stats = sliced.where(CUT).groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_slice_rows"))
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)))
     if count_out:
         stats = stats.withColumn(count_out, F.sum("_slice_rows").over(Window.partitionBy(*keys)))
-    joined = _key_join(sliced, stats.drop("_slice_rows"), [*keys, SLICE], "inner")
-    joined = joined.withColumn(out, (F.col("_before") + F.col("_local")).cast("int"))
-    joined = joined.drop(SLICE, "_local", "_before")
+    joined = _key_join(sliced, stats.drop("_slice_rows"), [*keys, SLICE], "left", broadcast=True)
+    joined = joined.withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_local")).cast("int"))
+    if count_out:
+        joined = joined.withColumn(count_out, F.coalesce(count_out, "_uncut")).drop("_uncut")
+    joined = joined.drop(SLICE, CUT, "_local", "_before")
     return joined.drop("_all") if added else joined
 
 
@@ -164,18 +171,18 @@ def running_sum(
     local = Window.partitionBy(*keys, SLICE).orderBy(*_ordering(order))
     frame = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sliced = sliced.withColumn("_local", F.sum(value).over(frame)).withColumn("_local_pos", F.row_number().over(local))
-    stats = sliced.groupBy(*keys, SLICE).agg(F.sum(value).alias("_slice_sum"), F.count(F.lit(1)).alias("_slice_rows"))
+    stats = sliced.where(CUT).groupBy(*keys, SLICE).agg(F.sum(value).alias("_slice_sum"), F.count(F.lit(1)).alias("_slice_rows"))
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_carry", F.sum("_slice_sum").over(before))
     stats = stats.withColumn("_before", F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)))
-    joined = _key_join(sliced, stats.drop("_slice_sum", "_slice_rows"), [*keys, SLICE], "inner")
+    joined = _key_join(sliced, stats.drop("_slice_sum", "_slice_rows"), [*keys, SLICE], "left", broadcast=True)
     total = F.when(F.col("_local").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     )
     joined = joined.withColumn(out, total)
     if position_out:
-        joined = joined.withColumn(position_out, (F.col("_before") + F.col("_local_pos")).cast("int"))
-    joined = joined.drop(SLICE, "_local", "_local_pos", "_carry", "_before")
+        joined = joined.withColumn(position_out, (F.coalesce("_before", F.lit(0)) + F.col("_local_pos")).cast("int"))
+    joined = joined.drop(SLICE, CUT, "_local", "_local_pos", "_carry", "_before")
     return joined.drop("_all") if added else joined
 
 
@@ -194,13 +201,13 @@ def forward_fill(
     local = Window.partitionBy(*keys, SLICE).orderBy(*_ordering(order))
     sliced = sliced.withColumn("_local", F.last(value, ignorenulls=True).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     sliced = sliced.withColumn("_local_pos", F.row_number().over(local))
-    stats = sliced.groupBy(*keys, SLICE).agg(
+    stats = sliced.where(CUT).groupBy(*keys, SLICE).agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("_local_pos"))).alias("_slice_last")
     )
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_carry", F.last("_slice_last", ignorenulls=True).over(before)).drop("_slice_last")
-    joined = _key_join(sliced, stats, [*keys, SLICE], "inner")
-    joined = joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(SLICE, "_local", "_local_pos", "_carry")
+    joined = _key_join(sliced, stats, [*keys, SLICE], "left", broadcast=True)
+    joined = joined.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(SLICE, CUT, "_local", "_local_pos", "_carry")
     return joined.drop("_all") if added else joined
 
 
@@ -226,7 +233,7 @@ def neighbours(
     sliced = sliced.withColumns({
         "_lag": F.lag(value).over(local), "_lead": F.lead(value).over(local), "_rn": F.row_number().over(local),
     })
-    stats = sliced.groupBy(*keys, SLICE).agg(
+    stats = sliced.where(CUT).groupBy(*keys, SLICE).agg(
         F.min_by(value, "_rn").alias("_first_v"), F.max_by(value, "_rn").alias("_last_v"), F.max("_rn").alias("_rows"),
     )
     across = Window.partitionBy(*keys).orderBy(SLICE)
@@ -234,13 +241,13 @@ def neighbours(
         *keys, SLICE, "_rows",
         F.lag("_last_v").over(across).alias("_prev_last"), F.lead("_first_v").over(across).alias("_next_first"),
     )
-    joined = _key_join(sliced, stats, [*keys, SLICE], "inner")
+    joined = _key_join(sliced, stats, [*keys, SLICE], "left", broadcast=True)
     cols = {}
     if prev_out:
-        cols[prev_out] = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_lag"))
+        cols[prev_out] = F.when(F.col(CUT) & (F.col("_rn") == 1), F.col("_prev_last")).otherwise(F.col("_lag"))
     if next_out:
-        cols[next_out] = F.when(F.col("_rn") == F.col("_rows"), F.col("_next_first")).otherwise(F.col("_lead"))
-    joined = joined.withColumns(cols).drop(SLICE, "_lag", "_lead", "_rn", "_rows", "_prev_last", "_next_first")
+        cols[next_out] = F.when(F.col(CUT) & (F.col("_rn") == F.col("_rows")), F.col("_next_first")).otherwise(F.col("_lead"))
+    joined = joined.withColumns(cols).drop(SLICE, CUT, "_lag", "_lead", "_rn", "_rows", "_prev_last", "_next_first")
     return joined.drop("_all") if added else joined
 
 

@@ -106,7 +106,7 @@ def train_test(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def fit_churn_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     train, test = train_test(spark, root)
-    return classifier_pipeline("category", NUMERIC, "label", max_iter=10).fit(train), test
+    return classifier_pipeline("category", NUMERIC, "label", model_rows(spark, root), max_iter=10).fit(train), test
 
 
 def churn_model_train(spark: SparkSession, root: str) -> DataFrame:
@@ -143,12 +143,12 @@ GRID_SCHEMA = "reg_param double, elastic_net double, {metric} double"
 
 def churn_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """Five-fold cross-validated ROC area per grid point; the best point is refitted and stored."""
-    pipeline = classifier_pipeline("category", NUMERIC, "label")
+    pipeline = classifier_pipeline("category", NUMERIC, "label", model_rows(spark, root))
     lr = pipeline.getStages()[-1]
     grid = _grid(lr)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                        seed=SEED, parallelism=4)
+                        seed=SEED)
     model = cv.fit(labelled(spark, root))
     model.bestModel.write().overwrite().save(f"{new_work_dir(spark, 'churn-cv')}/best_model")
     rows = [(pm[lr.regParam], pm[lr.elasticNetParam], float(m)) for pm, m in zip(grid, model.avgMetrics)]
@@ -157,12 +157,12 @@ def churn_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> Data
 
 def churn_holdout_tune(spark: SparkSession, root: str) -> DataFrame:
     """ROC area per grid point on one 75/25 train-validation split."""
-    pipeline = classifier_pipeline("category", NUMERIC, "label")
+    pipeline = classifier_pipeline("category", NUMERIC, "label", model_rows(spark, root))
     lr = pipeline.getStages()[-1]
     grid = _grid(lr)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
     tvs = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75,
-                               seed=SEED, parallelism=4)
+                               seed=SEED)
     model = tvs.fit(labelled(spark, root))
     rows = [(pm[lr.regParam], pm[lr.elasticNetParam], float(m)) for pm, m in zip(grid, model.validationMetrics)]
     return spark.createDataFrame(rows, GRID_SCHEMA.format(metric="validation_auc"))

@@ -12,7 +12,7 @@ from tablesmith.functions.masking import REDACTED, hash_value, mask_card, mask_e
 from tablesmith.functions.udfs import caught, register_sql_function
 from tablesmith.operators.privacy import audit_columns, decrypt_columns, encrypt_columns, secure_rows, secure_view
 from tablesmith.operators.quality import rule_report
-from tablesmith.session import new_work_dir
+from tablesmith.session import new_work_dir, store
 from tablesmith.sources.databases import range_predicates, read_jdbc, write_jdbc
 from tablesmith.sources.tables import load
 from tablesmith.sources.writers import write_table
@@ -245,35 +245,38 @@ SELECT e.emp_id, e.full_name, e.manager_id, m.full_name AS manager_name, m.dept_
 FROM staff e LEFT JOIN staff m ON e.manager_id = m.emp_id
 """
 
-LEVELS_QUERY = """
-WITH RECURSIVE tree(emp_id, root_id, level) AS (
-  SELECT emp_id, emp_id, 0 FROM {staff} WHERE manager_id IS NULL
-  UNION ALL
-  SELECT s.emp_id, t.root_id, t.level + 1 FROM {staff} s JOIN tree t ON s.manager_id = t.emp_id
-)
-SELECT emp_id, root_id, CAST(level AS INT) AS level FROM tree
-"""
+def reporting_levels(staff: DataFrame, with_path: bool = False) -> DataFrame:
+    """``emp_id, root_id, level, path`` of every employee reachable from a top manager (level 0).
 
-
-def reporting_levels(spark: SparkSession, staff: DataFrame, max_depth: int = 1000) -> DataFrame:
-    """Depth of every employee reachable from a top manager (root level 0).
-
-    A recursive query walks down from the roots one level per step.  Each
-    employee has one manager, so a walk from a root never enters a cycle;
-    employees in cycles or under dangling managers are simply not reached.
+    Every round doubles the distance that an employee looks up, so the number
+    of rounds grows with the logarithm of the deepest chain.  A round in which
+    no employee settles leaves only management cycles; those are not reached,
+    nor are employees under a manager who does not exist.  ``path`` lists the
+    managers from the top down to the employee; it is empty without ``with_path``.
     """
-    previous = spark.conf.get("spark.sql.cteRecursionLevelLimit", None)
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
-    try:
-        return spark.sql(LEVELS_QUERY, staff=staff.select("emp_id", "manager_id"))
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.cteRecursionLevelLimit", previous)
+    own = F.array("emp_id") if with_path else F.array().cast("array<long>")
+    rows = staff.select(F.col("emp_id").cast("long").alias("emp_id"), F.col("manager_id").cast("long").alias("above"))
+    known = rows.where("above is null").select("emp_id", F.col("emp_id").alias("root_id"), F.lit(0).alias("level"), own.alias("path"))
+    waiting = rows.where("above is not null").select("emp_id", "above", F.lit(1).alias("level"), own.alias("path"))
+    left = waiting.count()
+    while left:
+        met = known.select(F.col("emp_id").alias("_id"), "root_id", F.lit(None).cast("long").alias("_above"), F.col("level").alias("_level"), F.col("path").alias("_path")).unionAll(
+            waiting.select("emp_id", F.lit(None).cast("long"), "above", "level", "path")
+        )
+        moved = store(waiting.join(met, F.col("above") == F.col("_id")).select(
+            "emp_id", "root_id", F.col("_above").alias("above"), (F.col("level") + F.col("_level")).alias("level"), F.concat("_path", "path").alias("path")
+        ), "reporting-lines")
+        known = known.unionAll(moved.where("root_id is not null").select(*known.columns))
+        waiting = moved.where("root_id is null").select(*waiting.columns)
+        before, left = left, waiting.count()
+        if left == before:
+            break
+    return known
 
 
 def staff_levels(spark: SparkSession, root: str) -> DataFrame:
     """Reporting depth and root of every employee reachable from a top manager."""
-    return reporting_levels(spark, load(spark, root, "staff"))
+    return reporting_levels(load(spark, root, "staff")).drop("path")
 
 
 STAFF_LEVELS_SQL = """
@@ -346,32 +349,17 @@ SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 18 THEN 'minor' WHEN age
 FROM staff GROUP BY 1
 """
 
-PATHS_QUERY = """
-WITH RECURSIVE tree(emp_id, root_id, level, path) AS (
-  SELECT emp_id, emp_id, 0, array(emp_id) FROM {staff} WHERE manager_id IS NULL
-  UNION ALL
-  SELECT s.emp_id, t.root_id, t.level + 1, concat(t.path, array(s.emp_id))
-  FROM {staff} s JOIN tree t ON s.manager_id = t.emp_id
-)
-SELECT s.emp_id, t.root_id, CAST(t.level AS INT) AS level, t.path, t.emp_id IS NOT NULL AS reachable
-FROM {staff} s LEFT JOIN tree t ON s.emp_id = t.emp_id
-"""
-
-
-def staff_reporting_paths(spark: SparkSession, root: str, max_depth: int = 1000) -> DataFrame:
+def staff_reporting_paths(spark: SparkSession, root: str) -> DataFrame:
     """Every employee with the chain of managers from the top (root first) and whether a root reaches them.
 
     Employees under a dangling manager or inside a management cycle are
     listed as not reachable, with no path.
     """
     staff = load(spark, root, "staff").select("emp_id", "manager_id")
-    previous = spark.conf.get("spark.sql.cteRecursionLevelLimit", None)
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
-    try:
-        return spark.sql(PATHS_QUERY, staff=staff)
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.cteRecursionLevelLimit", previous)
+    reached = reporting_levels(staff, with_path=True).withColumn("reachable", F.lit(True))
+    return staff.select("emp_id").join(reached, "emp_id", "left").select(
+        "emp_id", "root_id", "level", "path", F.coalesce("reachable", F.lit(False)).alias("reachable")
+    )
 
 
 STAFF_REPORTING_PATHS_SQL = """

@@ -81,3 +81,11 @@ def test_second_erasure_removes_nothing(spark, odd):
             again = customers.without_members(after, erased, [F.col("member_id")])
             assert again.count() == after.count() < before.count()
             assert after.where("member_id is null").count() == before.where("member_id is null").count()
+
+
+def test_deep_hierarchy_with_cycles(spark):
+    """A chain of 1,500 managers settles; cycles and unknown managers are not reached."""
+    chain = [(i, i - 1 if i > 1 else None) for i in range(1, 1501)]
+    lost = [(2001, 2002), (2002, 2001), (2003, 2003), (2004, 2001), (2005, 9999), (2006, 2005)]
+    found = staff.reporting_levels(spark.createDataFrame(chain + lost, "emp_id long, manager_id long")).collect()
+    assert {(r.emp_id, r.root_id, r.level) for r in found} == {(i, 1, i - 1) for i in range(1, 1501)}

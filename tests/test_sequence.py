@@ -101,3 +101,19 @@ def test_ranks_with_nulls(spark, rows, slice_rows):
         F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last(), "id")).alias("row_number"),
     )
     assert sorted(got.select("id", "rank", "dense_rank", "row_number").collect()) == sorted(want.collect())
+
+
+def test_rows_are_shuffled_once(spark):
+    """Only the keys that were cut carry values on, and those are broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).selectExpr("id % 3 AS k", "id AS t", "id AS v")
+        for done in (
+            running_sum(rows, ["k"], ["t"], F.col("t"), "v", "total"),
+            forward_fill(rows, ["k"], ["t"], F.col("t"), "v", "filled"),
+            neighbours(rows, ["k"], ["t"], F.col("t"), "v", "before"),
+        ):
+            plan = done._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
