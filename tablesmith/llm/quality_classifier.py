@@ -35,6 +35,8 @@ SURE_GOOD, SURE_BAD = 0.97, 0.9
 #: Share of the labelled sample that is held out for calibration.
 HELD_OUT = 0.25
 KEEP_FROM = 0.4
+#: Text whose terms a task holds at once; they take many times its size.
+TERM_BYTES = 2_000_000
 
 OUTPUT = "text_score double, metadata_score double, quality_score double, is_good boolean"
 
@@ -165,7 +167,7 @@ def sample_terms(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=TERM_BYTES):
                 names, row, number = text_terms(piece.column("text"))
                 pairs = np.unique(row * len(names) + number) if len(names) else np.zeros(0, np.int64)
                 sizes = np.bincount(pairs // max(len(names), 1), minlength=piece.num_rows)
@@ -229,8 +231,8 @@ def score_documents(docs: DataFrame, model: CoTrained, keep: list[str]) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigh = {}
         for batch in batches:
-            for piece in slices(batch, "_text"):
-                names, row, index = text_terms(piece.column("_text"))
+            for piece in slices(batch, text_column, TERM_BYTES):
+                names, row, index = text_terms(piece.column(text_column))
                 weights = np.array([model.text.terms.get(number(t), 0.0) for t in names.to_pylist()])
                 used = weights[index] != 0 if len(index) else np.zeros(0, bool)
                 pairs = np.unique(row[used] * max(len(names), 1) + index[used])
@@ -246,7 +248,10 @@ def score_documents(docs: DataFrame, model: CoTrained, keep: list[str]) -> DataF
                 added = [odds(text[:, None], model.text_factors), odds(meta[:, None], model.metadata_factors), final, final >= KEEP_FROM]
                 yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keep), *map(pa.array, added)], [*keep, *(c.split()[0] for c in OUTPUT.split(", "))])
 
-    inputs = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"), F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("n_chars").cast("long").alias("_n_chars"))
+    # Texts are by far the largest column, so they are sent once.
+    text_column = "text" if "text" in keep else "_text"
+    texts = [] if "text" in keep else [F.col("text").alias("_text")]
+    inputs = docs.select(*keep, *texts, F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("n_chars").cast("long").alias("_n_chars"))
     schema = docs.select(*keep).schema
     for c in OUTPUT.split(", "):
         schema = schema.add(*c.split())
