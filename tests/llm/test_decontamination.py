@@ -21,13 +21,22 @@ def test_planted_passages(spark):
     docs = spark.createDataFrame([(*d, "x") for d in DOCS + DOCS[:1]], "doc_id long, text string, item_id string")
     items = spark.createDataFrame([(0, ITEM), (0, ITEM), (1, None), (2, "too short"), (None, ITEM)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contaminated(docs, items).collect()}
-    assert found == {(1, 0), (2, 0), (None, 0)}
+    assert found == {(1, 0), (2, 0), (5, 0), (None, 0)}
     kept = without_benchmark(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 6, 7, 8]
     assert contaminated(docs.limit(0), items).count() == 0 and without_benchmark(docs, items.limit(0)).count() == len(DOCS) + 1
 
 
+def test_short_items_at_any_place_and_in_any_case(spark):
+    items = [(0, "Which river flows through the old town of Prague today?"), (1, "Who wrote the play Hamlet?"), (2, "and so")]
+    texts = {i: f"{'word ' * i}{items[i % 2][1]} {'more ' * (i % 3)}" for i in range(10)}
+    texts |= {i + 10: t.upper() for i, t in texts.items()} | {20: "and so on", 21: "who wrote the play"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(i, i % 2) for i in range(20)}
+
+
 def test_whole_tables(spark, odd):
     words = lambda t: re.findall(r"[^\W\d_]+|\d+", (t or "").lower())
     items = {r.item_id: words(r.text) for r in spark.read.parquet(f"{odd}/benchmark.parquet").collect() if r.item_id is not None}
