@@ -37,6 +37,13 @@ def test_short_items_at_any_place_and_in_any_case(spark):
     assert found == {(i, i % 2) for i in range(20)}
 
 
+def test_a_shared_phrase_is_no_copy(spark):
+    items = spark.createDataFrame([(0, "In 2010 Anna moved to Berlin and in 2015 she opened a shop")], "item_id long, text string")
+    texts = ["In 1987 Peter moved to Vienna and in 1990 he retired", "In 1987 Clara moved to Vienna and in 1990 she opened a shop"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in contaminated(docs, items).collect()] == [1]
+
+
 def test_whole_tables(spark, odd):
     words = lambda t: re.findall(r"[^\W\d_]+|\d+", (t or "").lower())
     items = {r.item_id: words(r.text) for r in spark.read.parquet(f"{odd}/benchmark.parquet").collect() if r.item_id is not None}
