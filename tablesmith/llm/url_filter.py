@@ -2,8 +2,9 @@
 
 A rule names a host suffix and a path prefix and settles every address it fits;
 the longest fitting rule wins.  All other addresses are searched for the terms
-of a vocabulary by one Aho-Corasick pass over host and path.  One strict term,
-or several distinct soft terms, rejects an address.
+of a vocabulary by one Aho-Corasick pass over all that follows the scheme, query
+and fragment too.  One strict term, or several distinct soft terms, rejects an
+address.
 """
 
 from __future__ import annotations
@@ -44,11 +45,11 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def split_url(df: DataFrame, url: str) -> DataFrame:
-    """Add ``host`` (A-Z lower-cased) and ``path``; both are empty for NULL and for text without "://"."""
+    """Add ``address`` (all behind "://"), its ``host`` (A-Z lower-cased) and ``path``; they are empty for NULL and for text without "://"."""
     after = F.when(F.col(url).contains("://"), F.expr(f"substring({url}, locate('://', {url}) + 3)")).otherwise("")
-    host = F.translate(F.regexp_extract("_after", "^[^/?#]*", 0), UPPER, LOWER)
-    path = F.regexp_extract("_after", "^[^/?#]*([^?#]*)", 1)
-    return df.withColumn("_after", after).withColumns({"host": host, "path": path}).drop("_after")
+    host = F.translate(F.regexp_extract("address", "^[^/?#]*", 0), UPPER, LOWER)
+    path = F.regexp_extract("address", "^[^/?#]*([^?#]*)", 1)
+    return df.withColumn("address", after).withColumns({"host": host, "path": path})
 
 
 def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
@@ -97,10 +98,10 @@ def judge_urls(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = term_automaton(strict, soft)
         for batch in batches:
-            texts = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
-            found = [count_terms(terms, f"{host}{path}".lower()) for host, path in texts]
+            found = [count_terms(terms, address.lower()) for address in batch.column("address").to_pylist()]
             counts = [pa.array([f[k] for f in found], pa.int32()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *counts], [*batch.schema.names, "n_strict", "n_soft"])
+            kept = ["page_id", "host", "path", "rule"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *counts], [*kept, "n_strict", "n_soft"])
 
     split = (
         split_url(pages.select(F.col("page_id").cast("long").alias("page_id"), "url"), "url")

@@ -21,6 +21,8 @@ CASES = {
     "https://casinos.net/pornography": ("casinos.net", "/pornography", None, "allow"),
     "https://free.net/free/free": ("free.net", "/free/free", None, "allow"),
     "https://free.net/WIN": ("free.net", "/WIN", None, "block"),
+    "https://x.example.net/find?q=porn": ("x.example.net", "/find", None, "block"),
+    "https://x.example.net?q=free#WIN": ("x.example.net", "", None, "block"),
     "a://b://c\nd/e\nf?g": ("b:", "//c\nd/e\nf", None, "allow"),
 }
 
