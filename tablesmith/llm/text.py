@@ -30,6 +30,18 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         yield batch.slice(a, b - a)
 
 
+def flat_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each begins, with the end of the last; NULL has none."""
+    text = pc.fill_null(text, pa.scalar("", text.type))
+    if not len(text):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, places, data = text.buffers()
+    width = np.int64 if pa.types.is_large_string(text.type) or pa.types.is_large_binary(text.type) else np.int32
+    offsets = np.frombuffer(places, width)[text.offset : text.offset + len(text) + 1].astype(np.int64)
+    flat = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
+    return flat, offsets - offsets[0]
+
+
 def split_words(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in one array, and the number of words of each text (NULL has none)."""
     lists = pc.ascii_split_whitespace(pc.fill_null(text, ""))
