@@ -5,17 +5,16 @@ many capitals (C), markup characters (D), or a copy of a document with a smaller
 id (E).  Only its set of failures matters, so the audit reduces the corpus to
 counts per set and part, and derives all 120 orders from those.
 
-Copies are found in compressed tries.  Slices of the corpus are first inserted
-into tries of their own, so that a text with many copies leaves each slice as
-one record: its count and smallest id.  The remaining texts are dealt out by
-range of an adaptive prefix, one that is lengthened only where too many texts
-share it, and meet in one trie per prefix.  Its terminals give the smallest id
-of every text; all other rows of the text fail E.
+Copies are found in compressed tries that hold the smallest id of every text.
+Slices of the corpus are first inserted into tries of their own, so that of a
+text with many copies only one row leaves a slice with its text.  These rows are
+dealt out by range of an adaptive prefix, one that is lengthened only where too
+many texts share it, and meet in one trie per prefix.  Documents that no trie
+names as the first of their text fail E.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -33,15 +32,12 @@ from tablesmith.sources.tables import load
 FILTERS = "ABCDE"
 SHORT, REPETITIVE, CAPITALS, MARKUP, COPY = (1 << i for i in range(5))
 MARKUP_CHARACTERS = b"#$%&*|"
-#: Texts under one prefix that may meet in one trie, in characters.
-PREFIX_CHARS = 32_000_000
+#: Most characters of text under one prefix: in all, and as a share of the corpus.
+PREFIX_CHARS, PREFIX_SHARE = 32_000_000, 1 / 1000
 FIRST_PREFIX = 8
 #: Stands for a missing id, which is larger than all others.
 NO_ID = 2**63 - 1
 
-RECORD = "text string, part string, good boolean, toxic boolean, failed int, n long, least long, n_least long"
-COUNT = "part string, good boolean, toxic boolean, failed int, n long"
-
 
 def failures(text: pa.Array) -> np.ndarray:
     """The filters A to D that each text fails, as bits."""
@@ -62,67 +58,48 @@ def failures(text: pa.Array) -> np.ndarray:
     return sum(bit * failed.astype(np.int32) for bit, failed in checks.items())
 
 
-def count_into(record: dict, group: tuple, n: int, least: int, n_least: int) -> None:
-    """Add rows to a text's record: per group their number, smallest id and how many have it."""
-    if (old := record.get(group)) is None:
-        record[group] = [n, least, n_least]
-    else:
-        old[0] += n
-        if least < old[1]:
-            old[1], old[2] = least, n_least
-        elif least == old[1]:
-            old[2] += n_least
-
-
-def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per distinct text and group of every slice."""
+def judge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every document with the filters A to D that it fails; only the first of each text in a slice keeps its text."""
     for batch in batches:
         for part in slices(batch):
-            trie, examples = TextTrie(), []
-            columns = [part.column(c).to_pylist() for c in ("part", "good", "toxic", "id")]
-            for row, (text, *group, ident) in enumerate(zip(part.column("text").cast(pa.binary()).to_pylist(), *columns)):
+            trie, copy_of, firsts = TextTrie(), [], []
+            for row, (text, ident) in enumerate(zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("id").to_pylist())):
                 record = trie.record(text)
                 if not record:
-                    examples.append((row, record))
-                count_into(record, tuple(group), 1, ident, 1)
-            texts = part.column("text").take(pa.array([row for row, _ in examples], pa.int64()))
-            failed = failures(texts).tolist()
-            rows = [(i, *group, failed[i], *numbers) for i, (_, record) in enumerate(examples) for group, numbers in record.items()]
-            at, *others = zip(*rows)
-            types = [pa.string(), pa.bool_(), pa.bool_(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            columns = [texts.take(pa.array(at)), *(pa.array(c, t) for c, t in zip(others, types))]
-            yield pa.RecordBatch.from_arrays(columns, ["text", "part", "good", "toxic", "failed", "n", "least", "n_least"])
-
-
-def judge(trie: TextTrie, counts: Counter) -> None:
-    """Count the rows of all texts by group and failed filters, the copies among them under E."""
-    for record in trie.records():
-        least = min(numbers[1] for numbers in record.values())
-        for (*group, failed), (n, own_least, n_least) in record.items():
-            first = n_least if own_least == least else 0
-            counts[*group, failed] += first
-            counts[*group, failed | COPY] += n - first
-
-
-def find_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by group and failed filters from records that come sorted by prefix."""
-    trie, held, last, counts = TextTrie(), 0, None, Counter()
+                    record[:] = ident, len(firsts)
+                    firsts.append(row)
+                elif ident < record[0]:
+                    record[0], firsts[record[1]] = ident, row
+                copy_of.append(record[1])
+            texts = part.column("text").take(pa.array(firsts))
+            places = np.full(part.num_rows, -1)
+            places[firsts] = np.arange(len(firsts))
+            columns = [part.column(c) for c in ("id", "text_key", "part")]
+            columns += [pa.array(failures(texts)[copy_of]), texts.take(pa.array(places, mask=places < 0))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text_key", "part", "failed", "text"])
+
+
+def first_of_each_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, text_key`` of the smallest id of every text, from rows sorted by prefix."""
+
+    def firsts(trie: TextTrie) -> pa.RecordBatch:
+        found = [*trie.records()]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], pa.int64()) for i in (0, 1)], ["id", "text_key"])
+
+    trie, held, last = TextTrie(), 0, None
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("part", "good", "toxic", "failed", "n", "least", "n_least")]
-        for prefix, text, *group, n, least, n_least in zip(batch.column("prefix").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), *columns):
+        for prefix, text, *entry in zip(batch.column("prefix").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("id").to_pylist(), batch.column("text_key").to_pylist()):
             if prefix != last and held > PREFIX_CHARS:
-                judge(trie, counts)
+                yield firsts(trie)
                 trie, held = TextTrie(), 0
             last, held = prefix, held + len(text)
-            count_into(trie.record(text), tuple(group), n, least, n_least)
-    judge(trie, counts)
-    found = [(*key, n) for key, n in counts.items() if n]
-    if found:
-        types = [pa.string(), pa.bool_(), pa.bool_(), pa.int32(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], ["part", "good", "toxic", "failed", "n"])
+            record = trie.record(text)
+            if not record or entry < record:
+                record[:] = entry
+    yield firsts(trie)
 
 
-def with_prefix(records: DataFrame, most: int = PREFIX_CHARS) -> DataFrame:
+def with_prefix(records: DataFrame, most: int) -> DataFrame:
     """Add ``prefix``, the beginning of the text, longer where more than ``most`` characters share it."""
     length = FIRST_PREFIX
     rows = records.withColumn("prefix", F.left("text", F.lit(length)))
@@ -138,16 +115,19 @@ def with_prefix(records: DataFrame, most: int = PREFIX_CHARS) -> DataFrame:
 
 def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``part, good, toxic, failed, n``: documents by language, label and set of failed filters."""
-    marks = labels.groupBy(F.col("doc_id").cast("long").alias("id")).agg(
-        F.coalesce(F.bool_or(F.col("quality") == 1), F.lit(False)).alias("good"), F.coalesce(F.bool_or(F.col("toxic") == 1), F.lit(False)).alias("toxic")
-    )
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("part")
-    ).join(marks.where("good or toxic"), "id", "left")
-    filled = rows.select("text", "part", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"), F.coalesce("id", F.lit(NO_ID)).alias("id"))
-    records = store(filled.mapInArrow(collapse, RECORD), "distinct-texts")
-    dealt = with_prefix(records).repartitionByRange("prefix").sortWithinPartitions("prefix")
-    return dealt.mapInArrow(find_copies, COUNT).groupBy("part", "good", "toxic", "failed").agg(F.sum("n").alias("n"))
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("part")
+    ).withColumn("text_key", F.xxhash64("text"))
+    judged = store(rows.mapInArrow(judge_texts, "id long, text_key long, part string, failed int, text string"), "judged-documents")
+    texts = judged.where("text is not null").select("id", "text_key", "text")
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    dealt = with_prefix(texts, min(PREFIX_CHARS, int(chars * PREFIX_SHARE))).repartitionByRange("prefix").sortWithinPartitions("prefix")
+    firsts = dealt.mapInArrow(first_of_each_text, "id long, text_key long").withColumn("is_first", F.lit(True))
+    marks = labels.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    joined = judged.drop("text").join(firsts, ["id", "text_key"], "left").join(marks.where("good or toxic"), "id", "left")
+    given = lambda name: F.coalesce(name, F.lit(False)).alias(name)
+    failed = F.when(F.col("is_first"), F.col("failed")).otherwise(F.col("failed") + COPY).alias("failed")
+    return joined.groupBy("part", given("good"), given("toxic"), failed).agg(F.count(F.lit(1)).alias("n"))
 
 
 def filter_orders(spark: SparkSession) -> DataFrame:

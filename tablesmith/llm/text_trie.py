@@ -32,7 +32,7 @@ class TextTrie:
     def __init__(self):
         self.root = Node(b"")
 
-    def record(self, text: bytes) -> dict:
+    def record(self, text: bytes) -> list:
         """The record of ``text``, empty when it is new."""
         node, at = self.root, 0
         while at < len(text):
@@ -47,10 +47,10 @@ class TextTrie:
                 child = upper
             node, at = child, at + len(child.edge)
         if node.record is None:
-            node.record = {}
+            node.record = []
         return node.record
 
-    def records(self) -> Iterator[dict]:
+    def records(self) -> Iterator[list]:
         """The records of all stored texts."""
         waiting = [self.root]
         while waiting:

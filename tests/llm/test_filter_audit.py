@@ -19,8 +19,10 @@ def test_trie():
     for _ in range(2):
         for t in texts:
             record = trie.record(t)
-            assert record.setdefault("text", t) == t
-    assert sorted(r["text"] for r in trie.records()) == sorted(texts)
+            if not record:
+                record.append(t)
+            assert record == [t]
+    assert sorted(r[0] for r in trie.records()) == sorted(texts)
 
 
 def fails(text, ident, docs):
