@@ -1,15 +1,15 @@
 """Collocations: phrases of two or three words that occur together more often than apart.
 
-Phrases are counted after Toivonen.  A sample of the documents proposes words
-and word pairs.  One pass over all documents then counts every word exactly,
-and every longer phrase whose shorter parts were proposed: the proposals and
-their border.  A counted phrase that is frequent but was not proposed is a
-border failure.  It is added, and another pass counts only the phrases that it
-opens up, until nothing new turns up.  Phrases have three words at most, so
-there are no more than three passes, and no frequent phrase is missed.
-
-Tasks look proposals up in a bit field of fixed size.  A phrase that only seems
-to be proposed, because it shares a bit, is counted needlessly but exactly.
+Phrases are mined after Toivonen.  A sample of the documents proposes phrases.
+A pass over all documents counts their border: phrases that were not proposed,
+but whose shorter parts were.  Border phrases that turn out frequent join the
+proposals, and another pass counts the border that they open up, until no
+frequent phrase is left outside.  The last pass counts all proposals exactly.
+
+The border is large and hardly any of it is frequent, so it is counted by
+64-bit hashes.  Tasks look proposals up in a bit field of fixed size.  Phrases
+that share a hash or a bit with others can only be counted needlessly, never
+missed or miscounted, as the last pass counts the texts of phrases.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ BEST = 2000
 COVERED_PERCENT = 50
 #: Bits of the field that holds the proposals (16 MB).
 FIELD_BITS = 2**27
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 6_000_000
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 KIND = np.zeros(256, np.uint8)
@@ -74,7 +74,7 @@ def pair_marks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def is_set(field: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    place = marks % np.uint64(FIELD_BITS)
+    place = marks & np.uint64(FIELD_BITS - 1)
     return (field[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -84,106 +84,111 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(coded.dictionary), np.asarray(coded.indices)
 
 
-def phrase_counts(docs: DataFrame, known=None, counted=None) -> DataFrame:
-    """``lang, words, phrase, n``: occurrences of phrases of up to three words.
+class Phrases:
+    """The phrases of a slice of texts: where those of one to three words begin, and their hashes."""
 
-    Without ``known``, a broadcast bit field, all words and pairs are counted.
-    With it, longer phrases count only if their parts are known, and not if they
-    were known to an earlier pass, whose field is ``counted``.  Unless there was
-    one, single words are counted too, and all of them under ``words`` = 0.
-    """
-
-    def count(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def __init__(self, part: pa.RecordBatch):
         words, owner, joined = words_in_pieces(part.column("text"))
         coded, langs = words.dictionary_encode(), part.column("lang").dictionary_encode()
         n_words = max(len(coded.dictionary), 1)
-        keys, word = distinct(np.asarray(langs.indices, np.int64)[owner] * n_words + np.asarray(coded.indices))
-        lang = langs.dictionary.take(pa.array(keys // n_words))
-        names = coded.dictionary.take(pa.array(keys % n_words))
-
-        def rows(size: int, lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([lang, pa.array(np.full(len(n), size, np.int32)), phrase, pa.array(n.astype(np.int64))], ["lang", "words", "phrase", "n"])
-
-        if counted is None:
-            n = np.bincount(word, minlength=len(keys))
-            yield rows(1, lang, names, n)
-            total = np.bincount(keys // n_words, weights=n, minlength=len(langs.dictionary))
-            yield rows(0, langs.dictionary, pa.array([""] * len(total), pa.string()), total)
-        marks = word_marks(lang.to_pylist(), names.to_pylist())
-        at = np.flatnonzero(joined)
-        pair = np.zeros(len(joined), np.uint64)
-        pair[at] = pair_marks(marks[word[at]], marks[word[at + 1]])
-        triple = np.flatnonzero(joined[:-1] & joined[1:]) if known is not None else at[:0]
-
-        def new(field_test) -> np.ndarray:
-            """Phrases whose parts are all known now and were not all known before."""
-            fresh = field_test(known.value)
-            return fresh & ~field_test(counted.value) if counted is not None else fresh
-
-        if known is not None:
-            at = at[new(lambda field: (seen := is_set(field, marks))[word[at]] & seen[word[at + 1]])]
-            triple = triple[new(lambda field: is_set(field, pair[triple]) & is_set(field, pair[triple + 1]))]
-        for size, places in ((2, at), (3, triple)):
-            key = word[places].astype(np.int64) * len(keys) + word[places + 1]
-            if size == 3:
-                pairs, key = distinct(key)
-                key = key.astype(np.int64) * len(keys) + word[places + 2]
-            found, index = distinct(key)
-            parts = [found // len(keys), found % len(keys)]
-            if size == 3:
-                parts = [pairs[parts[0]] // len(keys), pairs[parts[0]] % len(keys), parts[1]]
-            phrase = pc.binary_join_element_wise(*(names.take(pa.array(p)) for p in parts), " ")
-            yield rows(size, lang.take(pa.array(parts[0])), phrase, np.bincount(index, minlength=len(found)))
+        keys, self.word = distinct(np.asarray(langs.indices, np.int64)[owner] * n_words + np.asarray(coded.indices))
+        self.langs, self.lang_of = langs.dictionary, keys // n_words
+        self.names = coded.dictionary.take(pa.array(keys % n_words))
+        self.word_marks = word_marks(self.langs.take(pa.array(self.lang_of)).to_pylist(), self.names.to_pylist())
+        self.pairs = np.flatnonzero(joined)
+        self.triples = np.flatnonzero(joined[:-1] & joined[1:])
+        single = self.word_marks[self.word]
+        self.marks = {1: single, 2: np.zeros(len(single), np.uint64), 3: np.zeros(len(single), np.uint64)}
+        self.marks[2][self.pairs] = pair_marks(single[self.pairs], single[self.pairs + 1])
+        self.marks[3][self.triples] = pair_marks(self.marks[2][self.triples], single[self.triples + 2])
+
+    def border(self, known: np.ndarray) -> dict[int, np.ndarray]:
+        """Where phrases begin whose parts are known, by number of words."""
+        seen = {k: is_set(known, self.marks[k]) for k in (1, 2)}
+        pairs = self.pairs[seen[1][self.pairs] & seen[1][self.pairs + 1]]
+        return {1: np.arange(len(self.word)), 2: pairs, 3: self.triples[seen[2][self.triples] & seen[2][self.triples + 1]]}
+
+
+def by_slice(docs: DataFrame, count, schema: str) -> DataFrame:
+    """``count`` applied to slices of ``lang, text`` with a few megabytes each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
-                yield from count(part)
+                yield from count(Phrases(part))
 
-    found = docs.mapInArrow(run, "lang string, words int, phrase string, n long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, schema)
 
 
-def unknown_bits(phrases: DataFrame, known) -> DataFrame:
-    """``slot, bits``: 64-bit parts of the field with the words and pairs in ``phrases`` that ``known`` lacks."""
+def frequent_marks(docs: DataFrame, least: int, known=None, counted=None) -> DataFrame:
+    """``slot, bits, words``: frequent phrases outside ``known`` as 64-bit parts of the bit field.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column("lang").to_pylist()
-            parts = [p.partition(" ") for p in batch.column("phrase").to_pylist()]
-            first, second = word_marks(langs, [p[0] for p in parts]), word_marks(langs, [p[2] for p in parts])
-            marks = np.where(np.asarray(batch.column("words")) == 2, pair_marks(first, second), first)
-            place = marks[~is_set(known.value, marks)] % np.uint64(FIELD_BITS)
-            slot, bit = (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63))
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(bit.view(np.int64))], ["slot", "bits"])
+    Without ``known`` all phrases are counted, with it only its border, less
+    that of ``counted``, an earlier state of it.
+    """
 
-    rows = phrases.where("words in (1, 2)").select("lang", "words", "phrase")
-    return rows.mapInArrow(run, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits"))
+    def count(found: Phrases) -> Iterator[pa.RecordBatch]:
+        places = {1: slice(None), 2: found.pairs, 3: found.triples} if known is None else found.border(known.value)
+        before = found.border(counted.value) if counted is not None else {}
+        for k, at in places.items():
+            marks = found.marks[k]
+            if k in before:
+                old = np.zeros(len(marks), bool)
+                old[before[k]] = True
+                at = at[~old[at]]
+            marks = marks[at]
+            if known is not None:
+                marks = marks[~is_set(known.value, marks)]
+            keys, index = distinct(marks.view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), k, np.int32)), pa.array(keys), pa.array(np.bincount(index, minlength=len(keys)))], ["words", "mark", "n"])
+
+    totals = by_slice(docs, count, "words int, mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"), F.min("words").alias("words"))
+    place = F.col("mark").bitwiseAND(FIELD_BITS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    return totals.where(F.col("n") >= least).groupBy(F.shiftright(place, 6).alias("slot")).agg(F.bit_or(bit).alias("bits"), F.min("words").alias("words"))
+
+
+def count_known(docs: DataFrame, known) -> DataFrame:
+    """``lang, words, phrase, n`` of all single words and all known phrases; ``words`` = 0 counts a language's words."""
+
+    def count(found: Phrases) -> Iterator[pa.RecordBatch]:
+        def rows(size: int, lang: np.ndarray, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+            columns = [found.langs.take(pa.array(lang)), pa.array(np.full(len(n), size, np.int32)), phrase, pa.array(n.astype(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
+
+        n = np.bincount(found.word, minlength=len(found.names))
+        yield rows(1, found.lang_of, found.names, n)
+        all_langs = np.arange(len(found.langs))
+        yield rows(0, all_langs, pa.array([""] * len(all_langs), pa.string()), np.bincount(found.lang_of, weights=n, minlength=len(all_langs)))
+        for k, places in ((2, found.pairs), (3, found.triples)):
+            places = places[is_set(known.value, found.marks[k][places])]
+            pairs, key = distinct(found.word[places].astype(np.int64) * len(found.names) + found.word[places + 1])
+            parts = [pairs // len(found.names), pairs % len(found.names)]
+            if k == 3:
+                triples, key = distinct(key.astype(np.int64) * len(found.names) + found.word[places + 2])
+                parts = [*(p[triples // len(found.names)] for p in parts), triples % len(found.names)]
+            phrase = pc.binary_join_element_wise(*(found.names.take(pa.array(p)) for p in parts), " ")
+            yield rows(k, found.lang_of[parts[0]], phrase, np.bincount(key, minlength=len(parts[0])))
+
+    return by_slice(docs, count, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, sample_share: int = SAMPLE_SHARE) -> DataFrame:
     """``lang, words, phrase, n`` of every phrase with ``least`` occurrences, and each language's words in all (``words`` = 0)."""
-    context = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("mark"))
-    texts = rows.select("lang", "text")
-    sample = phrase_counts(rows.where(F.pmod("mark", F.lit(sample_share)) == 0).select("lang", "text"))
-    proposed = sample.where(F.col("n") >= max(1, least // sample_share))
-    known, counted, passes = context.broadcast(np.zeros(FIELD_BITS // 8, np.uint8)), None, []
+    texts, sample = rows.select("lang", "text"), rows.where(F.pmod("mark", F.lit(sample_share)) == 0).select("lang", "text")
+
+    def joined(field: np.ndarray, found: pa.Table):
+        field = field.copy()
+        field.view(np.uint64)[np.asarray(found["slot"])] |= np.asarray(found["bits"]).view(np.uint64)
+        return docs.sparkSession.sparkContext.broadcast(field)
+
+    known, counted = joined(np.zeros(FIELD_BITS // 8, np.uint8), frequent_marks(sample, -(-least // sample_share)).toArrow()), None
     while True:
-        missing = unknown_bits(proposed, known).toArrow()
-        if passes and not missing.num_rows:
-            break
-        field = known.value.copy()
-        field.view(np.uint64)[np.asarray(missing["slot"])] |= np.asarray(missing["bits"]).view(np.uint64)
-        if passes:
-            counted = known
-        known = context.broadcast(field)
-        proposed = store(phrase_counts(texts, known, counted).where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
-        passes.append(proposed)
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionAll(more)
-    return found
+        missed = frequent_marks(texts, least, known, counted).toArrow()
+        known, counted = joined(known.value, missed), known
+        if not (np.asarray(missed["words"]) < 3).any():
+            return count_known(texts, known).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def best_of_each(rows: DataFrame, key: str, score: str, order: list[Column], most: int) -> DataFrame:
