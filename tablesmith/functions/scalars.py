@@ -43,3 +43,14 @@ def row_sum(cols: Sequence[Column]) -> Column:
 def is_weekend(col: Column) -> Column:
     """Saturday or Sunday in the session time zone."""
     return F.dayofweek(col).isin(1, 7)
+
+
+def exact_sum(col: str) -> Column:
+    """Sum of doubles that does not depend on the order of rows, as a double.
+
+    Amounts are added as decimals with eleven digits after the point; a sum with
+    an amount too large for that (from 10^17 on), or one that is no number, is a
+    plain double sum.
+    """
+    small = F.when(F.abs(col) < 1e17, F.col(col)).cast("decimal(28,11)")
+    return F.when(F.count(small) == F.count(col), F.sum(small).cast("double")).otherwise(F.sum(col))

@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from tablesmith.session import path_exists
 
 
-def winners(
-    changes: DataFrame, key: str, order_col: str, within: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """The change that wins per key, and the rejected rows.
+def resolve_changes(changes: DataFrame, key: str, order_col: str, within: Sequence[str] = ()) -> DataFrame:
+    """The changes that count, with the ``reason`` to reject them; it is NULL for the change that wins its key.
 
     Rows with a NULL key are rejected (``null_key``).  Per key the winner is
     the row with the greatest ``order_col``; exact copies count as one row,
@@ -32,10 +30,18 @@ def winners(
     w = Window.partitionBy(*within, key)
     top = distinct.withColumn("_top", F.max(order_col).over(w)).where(F.col(order_col) == F.col("_top")).drop("_top")
     top = top.withColumn("_ties", F.count(F.lit(1)).over(w))
-    won = top.where(F.col("_ties") == 1).drop("_ties")
-    ambiguous = top.where(F.col("_ties") > 1).drop("_ties").withColumn("reason", F.lit("ambiguous_key"))
-    null_keys = changes.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-    return won, null_keys.unionByName(ambiguous)
+    judged = top.withColumn("reason", F.when(F.col("_ties") > 1, F.lit("ambiguous_key"))).drop("_ties")
+    return judged.unionByName(changes.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key")))
+
+
+def split_resolved(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The winning changes and the rejected ones."""
+    return resolved.where("reason is null").drop("reason"), resolved.where("reason is not null")
+
+
+def winners(changes: DataFrame, key: str, order_col: str, within: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``resolve_changes`` as the change that wins per key, and the rejected rows."""
+    return split_resolved(resolve_changes(changes, key, order_col, within))
 
 
 def upsert_rows(
@@ -135,12 +141,12 @@ def snapshot_at_version(log: DataFrame, entity: str, seq_col: str, version: int
     return rows.groupBy(entity).agg(latest.alias("_r")).select("_r.*")
 
 
-def retain_history(log: DataFrame, entity: str, value: str, time_col: str, seq_col: str, cutoff: str) -> DataFrame:
+def retain_history(log: DataFrame, entity: str, value: str, time_col: str, seq_col: str, id_col: str, cutoff: str) -> DataFrame:
     """Drop rows at or before ``cutoff`` except those that still define state there.
 
     Kept: every distinct row after the cutoff, and per entity at or before
-    it the last row (by time, then sequence), the last row with a value and
-    the row with the greatest sequence.  With these, rebuilding state at any
+    it the last row (by time, then sequence, then id), the last row with a value
+    and the row with the greatest sequence (then time, then id).  With these, rebuilding state at any
     time from the cutoff on gives the same value, time and last sequence as
     on the full log.
     """
@@ -149,11 +155,11 @@ def retain_history(log: DataFrame, entity: str, value: str, time_col: str, seq_c
     recent = rows.where(F.col(time_col) > cut)
     old = rows.where(F.col(time_col) <= cut)
     whole = F.struct(*[F.col(c) for c in rows.columns])
-    by_time = F.struct(F.col(time_col), F.col(seq_col))
+    by_time = F.struct(time_col, seq_col, id_col)
     keep = old.groupBy(entity).agg(
         F.max_by(whole, by_time).alias("_last"),
         F.max_by(whole, F.when(F.col(value).isNotNull(), by_time)).alias("_last_value"),
-        F.max_by(whole, F.col(seq_col)).alias("_last_seq"),
+        F.max_by(whole, F.struct(seq_col, time_col, id_col)).alias("_last_seq"),
     )
     anchors = keep.select(F.explode(F.array("_last", "_last_value", "_last_seq")).alias("_r")).where(
         F.col("_r").isNotNull()

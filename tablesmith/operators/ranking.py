@@ -48,7 +48,7 @@ def ranks(
     )
     joined = _key_join(sliced, stats, [*keys, SLICE], "left", broadcast=True)
     joined = joined.withColumns({
-        rank_out: (F.coalesce("_row_off", F.lit(0)) + F.col("_r")).cast("int"),
+        rank_out: (F.coalesce("_row_off", F.lit(0)) + F.col("_r")).cast("long"),
         dense_out: (F.coalesce("_value_off", F.lit(0)) + F.col("_d")).cast("int"),
         row_out: (F.coalesce("_row_off", F.lit(0)) + F.col("_n")).cast("int"),
     }).drop(SLICE, CUT, "_r", "_d", "_n", "_row_off", "_value_off")

@@ -144,7 +144,7 @@ def row_positions(
     if count_out:
         stats = stats.withColumn(count_out, F.sum("_slice_rows").over(Window.partitionBy(*keys)))
     joined = _key_join(sliced, stats.drop("_slice_rows"), [*keys, SLICE], "left", broadcast=True)
-    joined = joined.withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_local")).cast("int"))
+    joined = joined.withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_local")).cast("long"))
     if count_out:
         joined = joined.withColumn(count_out, F.coalesce(count_out, "_uncut")).drop("_uncut")
     joined = joined.drop(SLICE, CUT, "_local", "_before")
@@ -181,7 +181,7 @@ def running_sum(
     )
     joined = joined.withColumn(out, total)
     if position_out:
-        joined = joined.withColumn(position_out, (F.coalesce("_before", F.lit(0)) + F.col("_local_pos")).cast("int"))
+        joined = joined.withColumn(position_out, (F.coalesce("_before", F.lit(0)) + F.col("_local_pos")).cast("long"))
     joined = joined.drop(SLICE, CUT, "_local", "_local_pos", "_carry", "_before")
     return joined.drop("_all") if added else joined
 

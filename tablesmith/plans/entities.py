@@ -62,19 +62,19 @@ QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY seq DESC) = 1
 def entity_history_retention(spark: SparkSession, root: str, cutoff: str = RETENTION_CUTOFF) -> DataFrame:
     """Change history after a horizon, plus the rows that still define each entity's state there."""
     log = load(spark, root, "entity_log")
-    return retain_history(log, "entity_id", "value", "event_timestamp", "seq", cutoff)
+    return retain_history(log, "entity_id", "value", "event_timestamp", "seq", "log_id", cutoff)
 
 
 ENTITY_HISTORY_RETENTION_SQL = """
 WITH d AS (SELECT DISTINCT * FROM entity_log),
 o AS (SELECT * FROM d WHERE event_timestamp <= TIMESTAMPTZ '2025-03-01 00:00:00+00'),
 k AS (
-  SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY event_timestamp DESC, seq DESC) = 1
+  SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY event_timestamp DESC, seq DESC, log_id DESC) = 1
   UNION
   SELECT * FROM (SELECT * FROM o WHERE value IS NOT NULL)
-    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY event_timestamp DESC, seq DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY event_timestamp DESC, seq DESC, log_id DESC) = 1
   UNION
-  SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY seq DESC) = 1)
+  SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY seq DESC, event_timestamp DESC, log_id DESC) = 1)
 SELECT * FROM d WHERE event_timestamp > TIMESTAMPTZ '2025-03-01 00:00:00+00'
 UNION ALL SELECT * FROM k
 """

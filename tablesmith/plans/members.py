@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tablesmith.operators.dedup import current_purchases, distinct_events, drop_incomplete_then_duplicates, one_per_key
-from tablesmith.operators.history import scd2_history, upsert_rows, winners
+from tablesmith.operators.history import resolve_changes, scd2_history, split_resolved, upsert_rows, winners
 from tablesmith.operators.matching import near_string_pairs, normalised_email, pairs_on_key, soundex_code
 from tablesmith.operators.quality import profile, schema_findings
-from tablesmith.session import new_work_dir
+from tablesmith.session import new_work_dir, store
+from tablesmith.sources.parts import KeyedTable
 from tablesmith.sources.tables import MEMBERS_SCHEMA, load, table_path
 from tablesmith.sources.writers import publish, read_published, write_table
 
@@ -57,9 +60,13 @@ def safe_read_missing(spark: SparkSession, root: str) -> DataFrame:
 SAFE_READ_MISSING_SQL = "SELECT * FROM members"
 
 
-def _feed_winners(spark: SparkSession, root: str, run_dir: str):
-    feed = load(spark, root, "member_feed")
-    won, rejects = winners(feed, "member_id", "changed_at")
+#: Parts of the stored member table; a merge rewrites those that its changes fall into.
+MEMBER_PARTS = 64
+
+
+def _feed_winners(spark: SparkSession, root: str, run_dir: str, within: tuple[str, ...] = ()) -> DataFrame:
+    """The winning feed rows; the rejected ones go to ``rejects`` in the run's folder."""
+    won, rejects = split_resolved(store(resolve_changes(load(spark, root, "member_feed"), "member_id", "changed_at", within), "member-changes"))
     write_table(rejects, f"{run_dir}/rejects", mode="append")
     return won
 
@@ -87,13 +94,19 @@ def apply_feed_contacts(members: DataFrame, won: DataFrame) -> DataFrame:
     return upsert_rows(members, won, "member_id", updates, inserts)
 
 
+def merge_feed(spark: SparkSession, root: str, folder: str, won: DataFrame, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Store ``members`` in parts under ``folder``, unless that is done, and merge the winning feed rows into it."""
+    table = KeyedTable(spark, folder, "member_id", MEMBERS_SCHEMA, MEMBER_PARTS)
+    if not table.exists():
+        table.create(load(spark, root, "members").select(*MEMBER_COLUMNS))
+    table.merge(won, apply)
+    return table.read()
+
+
 def member_upsert_scd1(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change feed to members, whole rows by key; publish a new version."""
     run_dir = new_work_dir(spark, "members-scd1")
-    won = _feed_winners(spark, root, run_dir)
-    merged = apply_feed_whole_rows(load(spark, root, "members"), won)
-    publish(merged.select(*MEMBER_COLUMNS), f"{run_dir}/members")
-    return read_published(spark, f"{run_dir}/members", MEMBERS_SCHEMA)
+    return merge_feed(spark, root, f"{run_dir}/members", _feed_winners(spark, root, run_dir), apply_feed_whole_rows)
 
 
 FEED_WINNERS_SQL = """
@@ -122,10 +135,7 @@ FROM members m FULL JOIN w ON m.member_id = w.member_id
 def member_merge_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed into members updating only contact columns; publish a new version."""
     run_dir = new_work_dir(spark, "members-merge")
-    won = _feed_winners(spark, root, run_dir)
-    merged = apply_feed_contacts(load(spark, root, "members"), won)
-    publish(merged.select(*MEMBER_COLUMNS), f"{run_dir}/members")
-    return read_published(spark, f"{run_dir}/members", MEMBERS_SCHEMA)
+    return merge_feed(spark, root, f"{run_dir}/members", _feed_winners(spark, root, run_dir), apply_feed_contacts)
 
 
 MEMBER_MERGE_CONTACTS_SQL = f"""
@@ -145,9 +155,7 @@ FROM members m FULL JOIN w ON m.member_id = w.member_id
 def member_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     """Full member history, feed batches applied in order; publish the new history."""
     run_dir = new_work_dir(spark, "members-scd2")
-    feed = load(spark, root, "member_feed")
-    changes, rejects = winners(feed, "member_id", "changed_at", within=["batch_no"])
-    write_table(rejects, f"{run_dir}/rejects", mode="append")
+    changes = _feed_winners(spark, root, run_dir, within=("batch_no",))
     history = scd2_history(
         load(spark, root, "members"), changes, "member_id", CONTACT_COLUMNS, ["birth_date"],
         "updated_at", "changed_at", "batch_no",

@@ -142,7 +142,7 @@ def member_running_spend(spark: SparkSession, root: str) -> DataFrame:
         "member_id", "purchase_id", "purchased_at",
         F.col("amount").cast("double").alias("amount"),
         F.col("running_amount").cast("double").alias("running_amount"),
-        "seq",
+        F.col("seq").cast("int"),
     )
 
 

@@ -75,6 +75,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def numbered_folders(spark: SparkSession, root: str, kind: str) -> dict[int, str]:
+    """The folders ``<kind>=<number>`` directly under ``root``, by number."""
+    if not path_exists(spark, root):
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [entry.getPath().getName() for entry in entries]
+    return {int(n.partition("=")[2]): f"{root}/{n}" for n in names if n.startswith(f"{kind}=")}
+
+
 def count_data_files(spark: SparkSession, path: str, suffix: str = "") -> int:
     """Number of data files under a folder, recursively, skipping markers."""
     jvm = spark.sparkContext._jvm

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from tablesmith.session import path_exists
+from tablesmith.session import numbered_folders, path_exists
 from tablesmith.sources.writers import write_table
 
 MERGE_EVERY = 50
@@ -29,12 +29,7 @@ class BatchLog:
 
     def folders(self, kind: str) -> dict[int, str]:
         """Completely written folders of a kind by their number."""
-        if not path_exists(self.spark, self.root):
-            return {}
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
-        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [entry.getPath().getName() for entry in files.listStatus(path)]
-        found = {int(n.partition("=")[2]): f"{self.root}/{n}" for n in names if n.startswith(f"{kind}=")}
+        found = numbered_folders(self.spark, self.root, kind)
         return {n: folder for n, folder in found.items() if path_exists(self.spark, f"{folder}/_SUCCESS")}
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -57,7 +57,7 @@ def test_scd2_small(spark):
 
 def test_retention_keeps_state(spark, sf001):
     log = load(spark, sf001, "entity_log")
-    kept = retain_history(log, "entity_id", "value", "event_timestamp", "seq", "2025-03-01T00:00:00Z")
+    kept = retain_history(log, "entity_id", "value", "event_timestamp", "seq", "log_id", "2025-03-01T00:00:00Z")
     for as_of in ["2025-03-01T00:00:00Z", "2025-03-15T00:00:00Z", None]:
         full = state_as_of(log, "entity_id", "value", "event_timestamp", "seq", as_of)
         cut = state_as_of(kept, "entity_id", "value", "event_timestamp", "seq", as_of)
