@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesmith.llm.columns import any_columns
 from tablesmith.session import store
 from tablesmith.sources.tables import load
 
@@ -135,6 +136,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return counted.groupBy("doc_id", "text_key", "item_id").agg(F.max("n_windows").alias("n_windows"))
 
 
+@any_columns
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     found = store(contaminated(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "contaminated")

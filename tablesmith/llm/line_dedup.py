@@ -5,8 +5,14 @@ Lines one edit apart agree outside one segment.  A line is cut into two segments
 quarters in turn may hold the edit.  The index lists a line under its length and
 the hash of all but one quarter; a line also probes the lists of lines one
 character shorter, with its own quarter one character longer.  Only lists that
-two different lines share are read again, and their pairs are verified with a
-banded bit-parallel edit distance.
+two different lines share are read again.  As the lines of a list agree outside
+one quarter, only that part is kept and compared, with a banded bit-parallel
+edit distance.
+
+Lines of one template can fill a list by the million.  A long list is not
+compared pair by pair: its parts are listed again by their own quarters while
+they are long, and short parts meet under the text that one deleted character
+leaves, where each is linked to the smallest line only.
 
 Of every class of equal and near lines the first occurrence stays, by document
 id, then line number.  Lines under ``LEAST_CHARS`` characters are left alone:
@@ -20,6 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.llm.columns import any_columns
 from tablesmith.operators.components import components
 from tablesmith.session import store
 from tablesmith.sources.tables import load
@@ -27,6 +34,10 @@ from tablesmith.sources.tables import load
 LEAST_CHARS = 20
 #: Most list keys or line ids that are sent to every task; more are joined by a shuffle.
 SENT_ROWS = 1_000_000
+#: Lists up to this long are compared pair by pair.
+SHORT_LIST = 32
+#: Longest part whose characters are left out one by one.
+SHORT_PART = 64
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -73,15 +84,19 @@ def edit_distance(a: Column, b: Column, limit: int) -> Column:
     return F.when(ahead > limit, ahead).otherwise(let(F.struct(chars(long).alias("t"), chars(short).alias("w")), lambda p: distance(p["t"], p["w"])))
 
 
-def list_keys(line: Column) -> Column:
-    """Keys of the lists that hold a line, and of those it probes for lines one character shorter."""
-    n = F.length(line)
-
-    def key(length: Column, quarter: int, longer: int) -> Column:
-        start, end = F.floor(length * quarter / 4).cast("int"), F.floor(length * (quarter + 1) / 4).cast("int") + longer
-        return F.xxhash64(length, F.lit(quarter), F.left(line, start), F.right(line, n - end))
+def list_entries(line: Column, within: tuple[Column, ...] = ()) -> tuple[Column, Column]:
+    """Keys of the lists that hold a line and of those it probes for lines one character shorter, and its open part in each.
 
-    return F.array(*(key(n, q, 0) for q in range(4)), *(key(n - 1, q, 1) for q in range(4)))
+    ``within`` tells lines apart that may not meet.
+    """
+    n = F.length(line)
+    keys, parts = [], []
+    for length, longer in ((n, 0), (n - 1, 1)):
+        for quarter in range(4):
+            start, end = F.floor(length * quarter / 4).cast("int"), F.floor(length * (quarter + 1) / 4).cast("int") + longer
+            keys.append(F.xxhash64(*within, length, F.lit(quarter), F.left(line, start), F.right(line, n - end)))
+            parts.append(F.substring(line, start + 1, end - start))
+    return F.array(*keys), F.array(*parts)
 
 
 def text_key() -> Column:
@@ -100,15 +115,52 @@ def only_in(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return df.join(F.broadcast(keys) if small else keys, column, "left_semi")
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
-    """``(a, b)`` line ids of all pairs of different lines one edit apart."""
-    listed = lines.select("line_id", F.explode(list_keys(F.col("line"))).alias("key"))
+def shared_lists(rows: DataFrame, line: Column, within: tuple[Column, ...] = ()) -> DataFrame:
+    """``line_id, key, part`` of all lists that two different lines share."""
+    keys, parts = list_entries(line, within)
+    listed = rows.select("line_id", F.explode(keys).alias("key"))
     shared = listed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high").select("key")
-    rows = lines.select("line_id", "line", F.explode(list_keys(F.col("line"))).alias("key"))
-    found = store(only_in(rows, store(shared, "shared-lists"), "key").dropDuplicates(["line_id", "key"]), "listed-lines")
-    a, b = (found.select("key", F.col("line_id").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-    pairs = a.join(b, "key").where("a < b and abs(length(line_a) - length(line_b)) <= 1").dropDuplicates(["a", "b"])
-    return pairs.where(edit_distance(F.col("line_a"), F.col("line_b"), 1) <= 1).select("a", "b")
+    entries = rows.select("line_id", F.inline(F.arrays_zip(keys.alias("key"), parts.alias("part"))))
+    return store(only_in(entries, store(shared, "shared-lists"), "key").dropDuplicates(["line_id", "key"]), "listed-lines")
+
+
+def linked_by_deletion(rows: DataFrame) -> DataFrame:
+    """Candidates ``a, b, part_a, part_b`` of long lists with short parts; as many as the parts have characters.
+
+    Parts that are equal but for one character all link to their smallest line,
+    and a part links to the line that has it without one character.
+    """
+    one = F.struct("line_id", "part")
+    rest = lambda i: F.xxhash64("key", F.concat(F.left("part", i), F.right("part", F.length("part") - i - 1)))
+    cut = rows.where("part != ''").select("line_id", "part", F.posexplode(F.transform(F.sequence(F.lit(0), F.length("part") - 1), rest)).alias("at", "rest"))
+    first = cut.groupBy("rest", "at").agg(F.min(one).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    whole = rows.select(F.xxhash64("key", "part").alias("rest"), one.alias("a"))
+    met = cut.join(first, ["rest", "at"]).select("a", one.alias("b")).unionAll(cut.join(whole, "rest").select("a", one.alias("b")))
+    return met.select(F.col("a.line_id").alias("a"), F.col("b.line_id").alias("b"), F.col("a.part").alias("part_a"), F.col("b.part").alias("part_b")).where("a != b")
+
+
+def near_lines(lines: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` between lines one edit apart that connect all such lines, ``a`` less than ``b``."""
+    rows, found = shared_lists(lines, F.col("line")), []
+    while True:
+        sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max(F.length("part")).alias("longest")).where(F.col("n") > SHORT_LIST)
+        crowded = store(sizes, "long-lists")
+        short = rows.join(crowded, "key", "left_anti")
+        a, b = (short.select("key", F.col("line_id").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab")
+        found.append(a.join(b, "key").where("a < b").drop("key"))
+        if crowded.isEmpty():
+            break
+        found.append(linked_by_deletion(rows.join(crowded.where(F.col("longest") <= SHORT_PART), "key", "left_semi")))
+        open_ = rows.join(crowded.where(F.col("longest") > SHORT_PART), "key", "left_semi")
+        if open_.isEmpty():
+            break
+        rows = shared_lists(open_, F.col("part"), (F.col("key"),))
+    candidates = found[0].select("a", "b", "part_a", "part_b")
+    for more in found[1:]:
+        candidates = candidates.unionAll(more.select("a", "b", "part_a", "part_b"))
+    close = F.abs(F.length("part_a") - F.length("part_b")) <= 1
+    near = candidates.where(close).dropDuplicates(["a", "b"]).where(edit_distance(F.col("part_a"), F.col("part_b"), 1) <= 1)
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -142,8 +194,18 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     return rows.select(*(v.alias(c) for c, v in columns.items()), F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
 
 
+@any_columns
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents without lines that occurred before; those of which nothing is left go."""
+    rows = drop_repeated_lines(docs)
+    return rows.where("n_dropped = 0 or trim(text) != ''").drop("n_dropped")
+
+
 def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """How many lines of each document in ``documents`` repeat earlier ones, and which."""
+    """How many lines of each document in ``documents`` repeat earlier ones, and which.
+
+    A NULL text has no lines: ``n_lines`` is NULL and ``n_dropped`` 0.
+    """
     docs = load(spark, root, "documents")
     found = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "dropped")
     rows = docs.select("doc_id", text_key().alias("text_key"), F.size(F.split("text", "\n")).alias("n_lines"))

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.llm.columns import any_columns
 from tablesmith.llm.text import slices, split_words
 from tablesmith.session import store
 from tablesmith.sources.tables import load
@@ -258,6 +259,7 @@ def score_documents(docs: DataFrame, model: CoTrained, keep: list[str]) -> DataF
     return inputs.mapInArrow(run, schema)
 
 
+@any_columns
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the co-trained classifier accepts, with all their columns."""
     return score_documents(docs, co_train(docs, labels), docs.columns).where("is_good").select(*docs.columns)

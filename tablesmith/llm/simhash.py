@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.llm.columns import any_columns
 from tablesmith.operators.components import components
 from tablesmith.session import store
 from tablesmith.sources.tables import load
@@ -166,6 +167,7 @@ def fingerprint_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits:
     return rows.join(named.join(groups, "component").select("print", "component", "component_id"), "print")
 
 
+@any_columns
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of every near-duplicate group, the one with the smallest ``doc_id``, with all its columns."""
     groups = fingerprint_groups(docs, shingle, max_bits)

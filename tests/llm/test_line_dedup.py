@@ -50,6 +50,36 @@ def test_all_near_lines_are_found(spark):
     assert found == expected and expected
 
 
+def groups(links):
+    top = {}
+    def root(x):
+        while top.setdefault(x, x) != x:
+            x = top[x]
+        return x
+    for a, b in links:
+        top[root(a)] = root(b)
+    return {frozenset(y for y in top if root(y) == root(x)) for x in top}
+
+
+def test_long_lists_are_connected(spark):
+    """Many lines of one template, also with long open parts, link without all their pairs."""
+    rng = random.Random(7)
+    lines = {f"Order {rng.randrange(1000):03d} was shipped to the customer on Monday" for _ in range(400)} | {"Order 12 was shipped to the customer on Monday"}
+    lines |= {"start " + "".join(rng.choice("ab") if i in (40, 43, 47, 90, 95, 99, 101) else "-" for i in range(400)) + " end" for _ in range(120)}
+    lines = sorted(lines)
+    rows = long_lines(spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "doc_id long, text string")).cache()
+    names = {r.line_id: r.line for r in rows.collect()}
+    found = [(names[r.a], names[r.b]) for r in near_lines(rows).collect()]
+    assert all(distance(a, b) == 1 for a, b in found)
+    close = [(a, b) for i, a in enumerate(lines) for b in lines[:i] if abs(len(a) - len(b)) <= 1 and (sum(x != y for x, y in zip(a, b)) == 1 if len(a) == len(b) else distance(a, b) == 1)]
+    assert groups(found) == groups(close)
+
+
+def test_large_template(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Order "), F.lpad(F.col("id").cast("string"), 6, "0"), F.lit(" was shipped to the customer")).alias("text"))
+    assert drop_repeated_lines(docs).where("n_dropped = 0").count() == 1
+
+
 def test_first_occurrence_stays(spark):
     line = "A line that many documents share, word for word."
     rows = [(3, f"{line}\nown text of the third document\nshort", 70), (1, f"short\n{line}\n{line}", 90), (2, line[:-1], 47), (None, line, 48),

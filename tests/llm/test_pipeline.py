@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tablesmith.session import store
 
@@ -18,6 +20,17 @@ def test_stages(spark, odd):
     assert docs.groupBy("sequence_id").sum("length").where("`sum(length)` > 4096").count() == 0
 
 
+def test_stages_keep_columns_of_any_name(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").limit(60)
+    for name in ("is_good", "n_dropped", "_id", "_key", "part", "print", "good"):
+        docs = docs.withColumn(name, F.lit(name))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, odd)
+        assert out.dtypes == docs.dtypes, name
+        assert out.where("is_good = 'is_good' and _key = '_key'").count() == out.count() > 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, odd).count() > 0
+
+
 def test_empty_table(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
