@@ -21,8 +21,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that occurred before, and documents that consist of such lines only."""
-    rows = line_dedup.drop_repeated_lines(docs)
-    return rows.where("n_dropped = 0 or trim(text) != ''").drop("n_dropped")
+    return line_dedup.without_repeated_lines(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
