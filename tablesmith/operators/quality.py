@@ -215,3 +215,20 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for i, c in enumerate(columns)
     ])
     return summary.select(F.inline(entries))
+
+
+def reference_counts(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """One row on the reference ``column`` to ``key``: its rows, NULLs, and rows and values without a parent.
+
+    The child rows are counted for each value before they meet the parents,
+    so a value that fills the table is one row in the join.
+    """
+    values = child.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    parents = parent.select(F.col(key).alias("_parent")).where("_parent is not null").distinct()
+    matched = values.join(parents, F.col("_value") == F.col("_parent"), "left")
+    orphan = F.col("_value").isNotNull() & F.col("_parent").isNull()
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+    return matched.agg(
+        total(F.col("_rows")).alias("total_rows"), total(F.when(F.col("_value").isNull(), F.col("_rows"))).alias("null_rows"),
+        total(F.when(orphan, F.col("_rows"))).alias("orphan_rows"), F.count_if(orphan).alias("orphan_values"),
+    )

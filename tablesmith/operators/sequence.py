@@ -186,6 +186,34 @@ def running_sum(
     return joined.drop("_all") if added else joined
 
 
+def running_values(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    slice_on: Column,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """Replace columns by their running sum or greatest value up to each row, all in one pass.
+
+    NULLs are skipped; a column is NULL until its first value.
+    """
+    data, keys, added = _prepare(df, by)
+    sliced = with_slices(data, keys, slice_on, slice_rows)
+    frame = Window.partitionBy(*keys, SLICE).orderBy(*_ordering(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {c: F.sum for c in sums} | {c: F.max for c in maxima}
+    stats = sliced.where(CUT).groupBy(*keys, SLICE).agg(*(fn(c).alias(f"_of_{c}") for c, fn in running.items()))
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.select(*keys, SLICE, *(fn(f"_of_{c}").over(before).alias(f"_before_{c}") for c, fn in running.items()))
+    sliced = sliced.withColumns({c: fn(c).over(frame) for c, fn in running.items()})
+    joined = _key_join(sliced, stats, [*keys, SLICE], "left", broadcast=True)
+    carried = {c: F.coalesce(F.col(c) + F.col(f"_before_{c}"), c, f"_before_{c}") for c in sums}
+    carried |= {c: F.greatest(c, f"_before_{c}") for c in maxima}
+    joined = joined.withColumns(carried).drop(SLICE, CUT, *(f"_before_{c}" for c in running))
+    return joined.drop("_all") if added else joined
+
+
 def forward_fill(
     df: DataFrame,
     by: Sequence[str],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from tablesmith.operators.metrics import lineage_table, observed
 from tablesmith.operators.steps import StepRegistry, apply_named
 from tablesmith.operators.quality import QualityGateError, enforce_gate, gate_report
 from tablesmith.plans.purchases import CURRENT_PURCHASES_SQL
-from tablesmith.session import new_work_dir
+from tablesmith.session import new_work_dir, store
 from tablesmith.sources.tables import PURCHASES_SCHEMA, load
-from tablesmith.sources.writers import publish, read_published, read_table, write_table
+from tablesmith.sources.writers import publish, read_delivery, read_published, read_table, write_table
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASES_SCHEMA.fields]
 GATE_REQUIRED = ["purchase_id", "member_id", "unit_price", "quantity"]
@@ -143,7 +144,11 @@ EXPORT_FORMATS = {
 
 
 def export_copies(spark: SparkSession, df: DataFrame, root: str, mode: str = "overwrite") -> dict[str, DataFrame]:
-    """Write ``df`` in every export format and read each copy back with the declared schema."""
+    """Write ``df`` in every export format and read each copy back with the declared schema.
+
+    The rows are computed once, before the first copy.
+    """
+    df = store(df, "export-rows")
     copies = {}
     for fmt, options in EXPORT_FORMATS.items():
         path = f"{root}/{fmt}"
@@ -162,6 +167,21 @@ def purchase_export_formats(spark: SparkSession, root: str) -> DataFrame:
 
 PURCHASE_EXPORT_FORMATS_SQL = CURRENT_PURCHASES_SQL
 
+#: Former status names and the common ones.
+STATUS_NAMES = {"returned": "reversed", "cancelled": "reversed"}
+
+
+def delivered_purchases(spark: SparkSession, deliveries: dict[str, str], status_names: dict[str, str]) -> DataFrame:
+    """One purchase table from sets of files in different formats, with common status values.
+
+    ``deliveries`` names the folder of each format.  A status found in
+    ``status_names`` is replaced; all other values stay exactly as delivered.
+    """
+    sets = [read_delivery(spark, path, fmt, PURCHASES_SCHEMA).withColumn("source_format", F.lit(fmt)) for fmt, path in deliveries.items()]
+    rows = reduce(DataFrame.unionByName, sets)
+    return rows.replace(status_names, subset=["status"]) if status_names else rows
+
+
 JOIN_COLUMNS = ["purchase_id", "member_id", "updated_at", "status", "unit_price", "country", "segment"]
 
 

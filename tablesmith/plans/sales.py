@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.functions.scalars import safe_divide
+from tablesmith.functions.scalars import exact_sum, safe_divide
 from tablesmith.operators.dedup import PURCHASE_TIE_BREAK, distinct_events, latest_per_key
 from tablesmith.operators.events import is_json_object, normalised_type
+from tablesmith.operators.overlap import nearest_by_owners
 from tablesmith.operators.sequence import exact_percentiles, forward_fill
 from tablesmith.session import new_work_dir, store
 from tablesmith.sources.tables import load
@@ -190,3 +191,80 @@ SELECT ref, CAST(sum(touch) AS BIGINT) AS touches, CAST(sum(bought) AS BIGINT) A
   CASE WHEN sum(touch) > 0 THEN sum(bought) / sum(touch) END AS purchases_per_touch
 FROM a GROUP BY ref
 """
+
+
+def member_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """For members by the month of their first purchase: how many buy again in each later month, and for how much."""
+    order = [F.col(c).desc_nulls_last() for c in ("updated_at", "status", "member_id", "purchased_at", "unit_price", "quantity")]
+    current = latest_per_key(load(spark, root, "purchases"), ["purchase_id"], order).where("status != 'cancelled' and member_id is not null")
+    month = F.trunc("purchased_at", "month").alias("month")
+    bought = store(current.groupBy("member_id", month).agg(F.sum(F.col("unit_price") * F.col("quantity")).alias("spent")), "member-months")
+    first = bought.groupBy("member_id").agg(F.min("month").alias("cohort"))
+    active = bought.join(first, "member_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("buyers"), F.sum("spent").alias("revenue"))
+    active = store(active, "cohort-months")
+    # One row for each cohort and month of the calendar.
+    last = active.agg(F.max("month").alias("last"))
+    sizes = active.where("month = cohort").select("cohort", F.col("buyers").alias("members")).crossJoin(F.broadcast(last))
+    grid = sizes.select("cohort", "members", F.explode(F.expr("sequence(cohort, last, interval 1 month)")).alias("month"))
+    buyers = F.coalesce("buyers", F.lit(0))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"), F.months_between("month", "cohort").cast("int").alias("months_later"), "members",
+        buyers.alias("buyers"), (buyers / F.col("members")).alias("retention"), F.coalesce("revenue", F.lit(0)).cast("decimal(31,2)").alias("revenue"),
+    )
+
+
+MEMBER_COHORT_RETENTION_SQL = """
+WITH cur AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY updated_at DESC, status DESC,
+  member_id DESC NULLS LAST, purchased_at DESC NULLS LAST, unit_price DESC NULLS LAST, quantity DESC NULLS LAST) = 1),
+p AS (SELECT member_id, date_trunc('month', purchased_at AT TIME ZONE 'UTC') AS month, unit_price * quantity AS amount
+  FROM cur WHERE status <> 'cancelled' AND member_id IS NOT NULL),
+c AS (SELECT member_id, min(month) AS cohort FROM p GROUP BY ALL),
+s AS (SELECT cohort, count(*) AS members FROM c GROUP BY ALL),
+g AS (SELECT cohort, members, unnest(generate_series(cohort, (SELECT max(month) FROM p), INTERVAL 1 MONTH)) AS month FROM s)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_later, members,
+  count(DISTINCT p.member_id) AS buyers, count(DISTINCT p.member_id) / members AS retention, CAST(coalesce(sum(amount), 0) AS DECIMAL(31,2)) AS revenue
+FROM g LEFT JOIN (p JOIN c USING (member_id)) p ON p.cohort = g.cohort AND p.month = g.month GROUP BY g.cohort, g.month, members
+"""
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's revenue as known at the end of the day, a day later and now, with its late purchases."""
+    events = distinct_events(load(spark, root, "activity")).where((normalised_type() == "purchase") & F.col("amount").isNotNull())
+    day = F.to_date("event_time")
+    known = lambda days: F.when(F.col("ingest_time") < F.date_add("day", days).cast("timestamp"), F.col("amount"))
+    rows = events.select(day.alias("day"), "ingest_time", "amount").withColumns({"_first": known(1), "_next": known(2)})
+    total = lambda c: F.coalesce(exact_sum(c), F.lit(0.0))
+    return rows.groupBy("day").agg(
+        total("_first").alias("first_revenue"), total("_next").alias("next_day_revenue"), total("amount").alias("final_revenue"),
+        F.count_if(F.col("_first").isNull()).alias("late_purchases"), F.max("ingest_time").alias("settled_at"),
+    )
+
+
+REVENUE_RESTATEMENTS_SQL = """
+WITH e AS (SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, ingest_time AT TIME ZONE 'UTC' AS known FROM activity
+  WHERE lower(trim(event_type)) = 'purchase' AND amount IS NOT NULL QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+SELECT day, coalesce(sum(amount) FILTER (WHERE known < day + INTERVAL 1 DAY), 0) AS first_revenue,
+  coalesce(sum(amount) FILTER (WHERE known < day + INTERVAL 2 DAY), 0) AS next_day_revenue, sum(amount) AS final_revenue,
+  count(*) FILTER (WHERE known >= day + INTERVAL 1 DAY) AS late_purchases, max(ingest_time) AS settled_at
+FROM e GROUP BY day
+"""
+
+
+def sku_bought_together(spark: SparkSession, root: str, others: int = 5) -> DataFrame:
+    """For every SKU the others whose buyers overlap most with its own."""
+    order = [F.col(c).desc_nulls_last() for c in ("updated_at", "status", "member_id", "sku")]
+    current = latest_per_key(load(spark, root, "purchases"), ["purchase_id"], order).where("status != 'cancelled'")
+    near = nearest_by_owners(current.select(F.upper(F.trim("sku")).alias("sku"), "member_id"), "sku", "member_id", others)
+    return near.select(F.col("item").alias("sku"), "position", F.col("other").alias("other_sku"), F.col("common").alias("common_buyers"), "similarity")
+
+
+SKU_BOUGHT_TOGETHER_SQL = """
+WITH cur AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY updated_at DESC, status DESC,
+  member_id DESC NULLS LAST, sku DESC NULLS LAST) = 1),
+b AS (SELECT DISTINCT upper(trim(sku)) AS sku, member_id FROM cur WHERE status <> 'cancelled' AND member_id IS NOT NULL),
+n AS (SELECT sku, count(*) AS n FROM b GROUP BY sku),
+p AS (SELECT x.sku, y.sku AS other_sku, count(*) AS common_buyers FROM b x JOIN b y ON x.member_id = y.member_id AND x.sku <> y.sku GROUP BY ALL),
+s AS (SELECT p.*, common_buyers / (x.n + y.n - common_buyers) AS similarity FROM p JOIN n x ON x.sku = p.sku JOIN n y ON y.sku = p.other_sku)
+SELECT sku, CAST(row_number() OVER (PARTITION BY sku ORDER BY similarity DESC, common_buyers DESC, other_sku) AS INTEGER) AS position,
+  other_sku, common_buyers, similarity FROM s QUALIFY position <= 5
+"""

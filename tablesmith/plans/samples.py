@@ -9,6 +9,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesmith.operators.dedup import distinct_events
 from tablesmith.operators.features import (
     classifier_pipeline,
     feature_stages,
@@ -20,7 +21,8 @@ from tablesmith.operators.features import (
 )
 from tablesmith.operators.quality import fill_with_mean
 from tablesmith.operators.reshape import unpivot_columns
-from tablesmith.session import new_work_dir
+from tablesmith.operators.sequence import neighbours, running_values
+from tablesmith.session import new_work_dir, store
 from tablesmith.sources.tables import load
 from tablesmith.sources.writers import write_table
 
@@ -189,3 +191,70 @@ def churn_batch_score(spark: SparkSession, root: str) -> DataFrame:
     model.write().overwrite().save(f"{run_dir}/model")
     rows = model_rows(spark, root).where(F.col("label").isNull())
     return score_and_store(spark, f"{run_dir}/model", rows, f"{run_dir}/predictions")
+
+
+def member_timeline(purchases: DataFrame, activity: DataFrame) -> DataFrame:
+    """Every change in what is known of a member: ``member_id, at`` and the changes of four features.
+
+    A purchase version counts from its ``updated_at`` until the next version
+    replaces it, possibly under another member.  An event counts once it has
+    both happened and arrived; it leaves the last seven days a microsecond
+    after they have passed.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("updated_at", "status", "member_id", "purchased_at", "unit_price", "quantity")]
+    versions = neighbours(
+        purchases.select("purchase_id", "updated_at", "status", "member_id", "purchased_at", "unit_price", "quantity"),
+        ["purchase_id"], order, F.unix_micros("updated_at"), "updated_at", next_out="until",
+    ).where("status != 'cancelled' and member_id is not null and (until is null or until > updated_at)")
+    amount = F.coalesce(F.col("unit_price") * F.col("quantity"), F.lit(0)).cast("decimal(31,2)")
+    no_events = (F.lit(0).cast("long").alias("events_7d"), F.lit(None).cast("timestamp").alias("last_event"))
+    begun = versions.select("member_id", F.col("updated_at").alias("at"), F.lit(1).cast("long").alias("purchases"), amount.alias("spend"), *no_events)
+    ended = versions.where("until is not null").select("member_id", F.col("until").alias("at"), F.lit(-1).cast("long"), (-amount).cast("decimal(31,2)"), *no_events)
+
+    events = distinct_events(activity).where("user_id is not null").select(F.col("user_id").alias("member_id"), "event_time", F.greatest("event_time", "ingest_time").alias("at"))
+    leaves = F.expr("event_time + interval 7 days + interval 1 microsecond")
+    no_purchases = (F.lit(0).cast("long"), F.lit(0).cast("decimal(31,2)"))
+    recent = F.when(F.col("at") < leaves, 1).otherwise(0).cast("long")
+    happened = events.select("member_id", "at", *no_purchases, recent, "event_time")
+    passed = events.where(F.col("at") < leaves).select("member_id", leaves, *no_purchases, F.lit(-1).cast("long"), F.lit(None).cast("timestamp"))
+    return begun.unionAll(ended).unionAll(happened).unionAll(passed)
+
+
+def features_at(samples: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Samples with the features of their member as known at ``observed_at``.
+
+    Samples take their place among the changes of their member and read the
+    running totals there, so no sample is joined to a member's whole history.
+    """
+    given = ["sample_id", "member_id", "observed_at", "label"]
+    marks = samples.select("member_id", F.col("observed_at").alias("at"), F.struct(*given).alias("sample"))
+    rows = timeline.withColumn("sample", F.lit(None).cast(marks.schema["sample"].dataType)).unionByName(marks, allowMissingColumns=True)
+    # A change at the very moment of observation is known.
+    order = ["at", F.col("sample").isNotNull(), "sample.sample_id"]
+    known = running_values(rows, ["member_id"], order, F.unix_micros("at"), sums=["purchases", "spend", "events_7d"], maxima=["last_event"])
+    none = F.lit(0)
+    return known.where("sample is not null").select(
+        *(F.col(f"sample.{c}").alias(c) for c in given), F.coalesce("purchases", none).alias("purchases"),
+        F.coalesce("spend", none).cast("decimal(31,2)").alias("spend"), F.coalesce("events_7d", none).alias("events_7d"), "last_event",
+    )
+
+
+def sample_point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Training samples with only what was known of their member when they were observed."""
+    timeline = member_timeline(load(spark, root, "purchases"), load(spark, root, "activity"))
+    return features_at(load(spark, root, "scoring_samples"), store(timeline, "member-timeline"))
+
+
+SAMPLE_POINT_IN_TIME_FEATURES_SQL = """
+WITH o AS (SELECT DISTINCT member_id, purchase_id FROM purchases WHERE member_id IS NOT NULL),
+v AS (SELECT s.sample_id, s.member_id AS wanted, p.* FROM scoring_samples s JOIN o ON o.member_id = s.member_id
+  JOIN purchases p ON p.purchase_id = o.purchase_id AND p.updated_at <= s.observed_at
+  QUALIFY row_number() OVER (PARTITION BY s.sample_id, p.purchase_id ORDER BY p.updated_at DESC, p.status DESC, p.member_id DESC NULLS LAST,
+    p.purchased_at DESC NULLS LAST, p.unit_price DESC NULLS LAST, p.quantity DESC NULLS LAST) = 1),
+b AS (SELECT sample_id, count(*) AS purchases, sum(unit_price * quantity) AS spend FROM v WHERE member_id = wanted AND status <> 'cancelled' GROUP BY sample_id),
+e AS (SELECT s.sample_id, count(DISTINCT event_id) FILTER (WHERE event_time >= observed_at - INTERVAL 7 DAY) AS events_7d, max(event_time) AS last_event
+  FROM scoring_samples s JOIN activity a ON a.user_id = s.member_id AND ingest_time <= observed_at AND event_time <= observed_at GROUP BY s.sample_id)
+SELECT sample_id, member_id, observed_at, label, coalesce(purchases, 0) AS purchases, CAST(coalesce(spend, 0) AS DECIMAL(31,2)) AS spend,
+  coalesce(events_7d, 0) AS events_7d, last_event
+FROM scoring_samples LEFT JOIN b USING (sample_id) LEFT JOIN e USING (sample_id)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablesmith.functions.scalars import age_band
 from tablesmith.functions.masking import REDACTED, hash_value, mask_card, mask_email, mask_partial, mask_phone, redact
 from tablesmith.functions.udfs import caught, register_sql_function
+from tablesmith.operators.components import components
 from tablesmith.operators.privacy import audit_columns, decrypt_columns, encrypt_columns, secure_rows, secure_view
 from tablesmith.operators.quality import rule_report
 from tablesmith.session import new_work_dir, store
@@ -288,6 +289,68 @@ WITH RECURSIVE tree(emp_id, root_id, level) AS (
 SELECT emp_id, root_id, CAST(level AS INTEGER) AS level FROM tree
 """
 
+
+def reports_below(staff: DataFrame) -> DataFrame:
+    """``emp_id, all_reports, payroll`` of everyone with other employees below them, at any depth.
+
+    Each round knows, for every employee, the totals of all people fewer than
+    ``2 ** round`` steps below and the manager ``2 ** round`` steps above, and
+    hands the totals up to that manager.  So the number of rounds grows with
+    the logarithm of the deepest chain, and a round costs one pass over the staff.
+
+    The managers that someone still has above them become fewer with every
+    round until only those in management cycles are left.  In a cycle everyone
+    is below everyone else, together with all who report into it.
+    """
+    people = staff.select("emp_id", F.lit(1).cast("long").alias("people"), F.coalesce("salary", F.lit(0)).cast("long").alias("pay"), "manager_id")
+    known = staff.select(F.col("emp_id").alias("manager_id"))
+    lines = people.join(known, "manager_id", "left_semi").select("emp_id", F.col("manager_id").alias("above"))
+    now = store(people.drop("manager_id").join(lines, "emp_id", "left"), "org-totals")
+    managers = now.agg(F.count_distinct("above")).first()[0]
+    while managers:
+        handed = now.where("above is not null").groupBy("above").agg(F.sum("people").alias("_people"), F.sum("pay").alias("_pay"))
+        higher = now.select(F.col("emp_id").alias("_id"), F.col("above").alias("_above"))
+        now = store(
+            now.join(handed.withColumnRenamed("above", "_to"), F.col("emp_id") == F.col("_to"), "left").join(higher, F.col("above") == F.col("_id"), "left").select(
+                "emp_id", (F.col("people") + F.coalesce("_people", F.lit(0))).alias("people"),
+                (F.col("pay") + F.coalesce("_pay", F.lit(0))).alias("pay"), F.col("_above").alias("above"),
+            ), "org-totals")
+        before, managers = managers, now.agg(F.count_distinct("above")).first()[0]
+        if managers == before:
+            break
+    cycle = now.where("above is not null").select(F.col("above").alias("emp_id")).distinct()
+    totals = now.join(cycle, "emp_id", "left_anti").select("emp_id", "people", "pay")
+    if managers:
+        cycle = store(cycle, "management-cycles")
+        groups = components(lines.join(cycle, "emp_id", "left_semi").select(F.col("emp_id").alias("a"), F.col("above").alias("b")))
+        # Someone who is their own manager has no link to anyone else.
+        named = store(cycle.join(groups, F.col("emp_id") == F.col("node"), "left").select("emp_id", F.coalesce("component", "emp_id").alias("cycle")), "management-cycles")
+        into = now.where("above is not null").select(F.col("emp_id").alias("_id"), "above").join(named, F.col("above") == named["emp_id"]).select("_id", "cycle")
+        sums = into.join(people, F.col("_id") == people["emp_id"]).groupBy("cycle").agg(F.sum("people").alias("people"), F.sum("pay").alias("pay"))
+        totals = totals.unionAll(named.join(sums, "cycle").select("emp_id", "people", "pay"))
+    own = people.select("emp_id", F.col("pay").alias("_own"))
+    return totals.where("people > 1").join(own, "emp_id").select(
+        "emp_id", (F.col("people") - 1).alias("all_reports"), (F.col("pay") - F.col("_own")).alias("payroll")
+    )
+
+
+def manager_org_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Direct reports, headcount and payroll of everyone below each manager."""
+    staff = load(spark, root, "staff")
+    direct = staff.where("manager_id != emp_id").groupBy(F.col("manager_id").alias("emp_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    return reports_below(staff).join(direct, "emp_id").select("emp_id", "direct_reports", "all_reports", "payroll")
+
+
+MANAGER_ORG_TOTALS_SQL = """
+WITH RECURSIVE below(emp_id, report) AS (
+  SELECT manager_id, emp_id FROM staff WHERE manager_id IN (SELECT emp_id FROM staff)
+  UNION SELECT b.emp_id, s.emp_id FROM below b JOIN staff s ON s.manager_id = b.report
+)
+SELECT b.emp_id, count(*) FILTER (WHERE s.manager_id = b.emp_id) AS direct_reports, count(*) AS all_reports,
+  CAST(coalesce(sum(s.salary), 0) AS BIGINT) AS payroll
+FROM below b JOIN staff s ON s.emp_id = b.report WHERE b.emp_id <> b.report GROUP BY b.emp_id
+"""
+
 # Embedded in-memory database that lives inside the Spark driver's JVM.
 EMBEDDED_DB_URL = "jdbc:derby:memory:tablesmith;create=true"
 EMBEDDED_DB_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"

@@ -25,9 +25,9 @@ TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # CSV trims blanks around values by default; exports keep values exactly.
 CSV_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # NULL is written as an empty field and an empty string as "".  By default the
-# reader turns both into NULL; with a null marker that never occurs, only the
-# unquoted empty field reads as NULL and "" stays an empty string.
-CSV_READ_NULL_MARKER = {"nullValue": "\u0001"}
+# reader turns both into NULL; with a null marker that no text can hold by
+# chance, only the unquoted empty field reads as NULL and "" stays an empty string.
+CSV_READ_NULL_MARKER = {"nullValue": f"null-{uuid.uuid4().hex}"}
 
 
 def write_table(
@@ -100,6 +100,27 @@ def read_table(
     return reader.load(path)
 
 
+#: Quotes within quoted values are doubled, and values may span lines.
+CSV_DELIVERY = {"header": "true", "escape": '"', "multiLine": "true"}
+
+
+def read_delivery(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """Files that another system delivers, with the columns and types of ``schema`` whatever their order in the files.
+
+    Spark matches the declared types of CSV files by position, so their
+    header decides the order in which the types are declared.
+    """
+    if fmt != "csv":
+        return read_table(spark, path, fmt, schema).select(*schema.names)
+    header = spark.read.options(**CSV_DELIVERY).csv(path).columns
+    missing = set(schema.names) - set(header)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    known = {f.name: f for f in schema}
+    in_file = T.StructType([known.get(name, T.StructField(name, T.StringType())) for name in header])
+    return read_table(spark, path, fmt, in_file, CSV_DELIVERY).select(*schema.names)
+
+
 POINTER = "_current"
 
 
