@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tablesmith.sources.writers import publish
 
 ROWS_PER_FILE = 1_000_000
+#: With fewer files, a filter on one column could skip almost nothing.
+MIN_ZORDER_FILES = 8
 
 
 def compact(spark: SparkSession, source: str, table_root: str, rows_per_file: int = ROWS_PER_FILE) -> str:
@@ -62,13 +64,16 @@ def zorder_keys(df: DataFrame, columns: Sequence[str], bits: int = 10, relative_
     return out.drop(*[f"_z_{c}" for c in columns], *[f"_b_{c}" for c in columns])
 
 
-def zorder_write(df: DataFrame, path: str, columns: Sequence[str], files: int = 16) -> None:
+def zorder_write(df: DataFrame, path: str, columns: Sequence[str], files: int | None = None) -> None:
     """Write ``df`` as ``files`` files ordered by the Z-order of two columns.
 
+    By default a file holds about ``ROWS_PER_FILE`` rows, but there are at least ``MIN_ZORDER_FILES``.
+
     Range partitioning on the Morton code gives each file a compact box of
     both columns, so per-file minimum and maximum statistics let readers
     skip files when filtering on either column.
     """
+    files = files or max(MIN_ZORDER_FILES, df.count() // ROWS_PER_FILE)
     keyed = zorder_keys(df, columns)
     laid = keyed.repartitionByRange(files, "_zorder").sortWithinPartitions("_zorder").drop("_zorder")
     laid.write.mode("overwrite").parquet(path)

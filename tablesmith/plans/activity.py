@@ -462,7 +462,7 @@ FROM e
 def activity_zorder_layout(spark: SparkSession, root: str) -> DataFrame:
     """Activity rewritten clustered on (user_id, event_time); returns the clustered copy."""
     target = new_work_dir(spark, "zorder")
-    zorder_write(load(spark, root, "activity"), target, ["user_id", "event_time"], files=16)
+    zorder_write(load(spark, root, "activity"), target, ["user_id", "event_time"])
     return spark.read.schema(ACTIVITY_SCHEMA).parquet(target)
 
 

@@ -15,7 +15,7 @@ from tablesmith.operators.metrics import lineage_table, observed
 from tablesmith.operators.steps import StepRegistry, apply_named
 from tablesmith.operators.quality import QualityGateError, enforce_gate, gate_report
 from tablesmith.plans.purchases import CURRENT_PURCHASES_SQL
-from tablesmith.session import new_work_dir, store
+from tablesmith.session import new_work_dir, path_exists, store
 from tablesmith.sources.tables import PURCHASES_SCHEMA, load
 from tablesmith.sources.writers import publish, read_delivery, read_published, read_table, write_table
 
@@ -72,13 +72,20 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: str, marks:
     caps a run, for back-fills in steps.  The mark moves only after the
     append succeeded, to the greatest value loaded (unchanged when nothing
     new arrived).  Returns the appended increment.
+
+    A run's folder is named by the mark that it starts from.  If a run ended
+    between its append and its mark, the next one finds the folder complete
+    and only moves the mark, so no row is appended twice.
     """
     mark = read_mark(spark, marks, LOAD_JOB)
     increment = rows_after(source, column, mark)
     if upper_bound is not None:
         increment = increment.where(F.col(column) <= F.lit(upper_bound))
-    run_path = f"{target}/run={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    write_table(increment, run_path, mode="errorifexists")
+    run_path = f"{target}/run={f'{mark:%Y%m%dT%H%M%S%f}' if mark else 'first'}"
+    if not path_exists(spark, f"{run_path}/_SUCCESS"):
+        if increment.isEmpty():
+            return increment
+        write_table(increment, run_path, mode="errorifexists")
     stored = spark.read.schema(source.schema).parquet(run_path)
     newest = stored.agg(F.max(column)).first()[0]
     if newest is not None:

@@ -214,13 +214,13 @@ def member_name_near_pairs(spark: SparkSession, root: str, k: int = 3) -> DataFr
     members = members.where(F.col("name").isNotNull())
     names = members.select("name").distinct()
     near = near_string_pairs(names, "name", k)
+    # Either name may belong to the smaller member, so every pair of names is looked up in both orders.
+    sides = F.array(F.struct("left", "right"), F.struct(F.col("right").alias("left"), F.col("left").alias("right")))
     same = names.select(F.col("name").alias("left"), F.col("name").alias("right"), F.lit(0).alias("distance"))
-    all_pairs = near.unionByName(same)
+    all_pairs = near.select(F.inline(sides), "distance").unionByName(same)
     a = members.select(F.col("member_id").alias("member_id_a"), F.col("name").alias("name_a"))
     b = members.select(F.col("member_id").alias("member_id_b"), F.col("name").alias("name_b"))
-    forward = all_pairs.join(a, all_pairs["left"] == a["name_a"]).join(b, all_pairs["right"] == b["name_b"])
-    backward = all_pairs.join(a, all_pairs["right"] == a["name_a"]).join(b, all_pairs["left"] == b["name_b"])
-    both = forward.unionByName(backward).where(F.col("member_id_a") < F.col("member_id_b")).distinct()
+    both = all_pairs.join(a, F.col("left") == F.col("name_a")).join(b, (F.col("right") == F.col("name_b")) & (F.col("member_id_a") < F.col("member_id_b")))
     return both.select("member_id_a", "member_id_b", "name_a", "name_b", F.col("distance").cast("int"))
 
 

@@ -210,14 +210,11 @@ FROM r
 
 
 def staff_department_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Department and parent department names per employee; 'UNKNOWN' when unmatched.
-
-    The department list is a small fixed table, so it is broadcast.
-    """
+    """Department and parent department names per employee; 'UNKNOWN' when unmatched."""
     staff = load(spark, root, "staff").select("emp_id", F.upper(F.trim("dept_code")).alias("dept_code"))
     depts = load(spark, root, "departments")
-    d = F.broadcast(depts.select(F.col("dept_code").alias("_code"), "dept_name", "parent_code"))
-    p = F.broadcast(depts.select(F.col("dept_code").alias("_pcode"), F.col("dept_name").alias("parent_name")))
+    d = depts.select(F.col("dept_code").alias("_code"), "dept_name", "parent_code")
+    p = depts.select(F.col("dept_code").alias("_pcode"), F.col("dept_name").alias("parent_name"))
     joined = staff.join(d, staff["dept_code"] == d["_code"], "left").join(p, F.col("parent_code") == F.col("_pcode"), "left")
     return joined.select(
         "emp_id", "dept_code", F.coalesce("dept_name", F.lit("UNKNOWN")).alias("dept_name"),

@@ -94,6 +94,16 @@ def test_incremental_without_mark_loads_all(spark, sf001):
     assert again.count() == 0
 
 
+def test_run_without_its_mark_is_not_loaded_twice(spark, sf001):
+    work = new_work_dir(spark, "incr-lost-mark")
+    source = load(spark, sf001, "purchases")
+    loads.incremental_load(spark, source, f"{work}/t", f"{work}/lost", upper_bound=loads.CUT)
+    taken = loads.incremental_load(spark, source, f"{work}/t", f"{work}/m")
+    assert taken.count() == source.where(F.col("updated_at") <= F.lit(loads.CUT)).count()
+    loads.incremental_load(spark, source, f"{work}/t", f"{work}/m")
+    assert spark.read.parquet(f"{work}/t").count() == source.count()
+
+
 def test_gate_raises_before_write(spark, sf001):
     work = new_work_dir(spark, "gate-test")
     with pytest.raises(QualityGateError) as err:

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablesmith.operators.ranking import ranks
-from tablesmith.operators.sequence import exact_percentiles, forward_fill, neighbours, row_positions, running_sum
+from tablesmith.operators.sequence import exact_percentiles, forward_fill, neighbours, row_positions, running_sum, running_values
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,15 @@ def test_running_sum_and_fill(spark, rows, slice_rows):
     assert sorted(filled.select("id", "f").collect()) == sorted(plain.select("id", "f").collect())
 
 
+@pytest.mark.parametrize("slice_rows", [None, 5])
+def test_running_values(spark, rows, slice_rows):
+    data = rows.withColumn("high", F.col("v"))
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    got = running_values(data, ["k"], ["t", "id"], F.unix_micros("t"), sums=["v"], maxima=["high"], slice_rows=slice_rows)
+    want = rows.select("id", F.sum("v").over(w).alias("v"), F.max("v").over(w).alias("high"))
+    assert sorted(got.select("id", "v", "high").collect(), key=str) == sorted(want.collect(), key=str)
+
+
 @pytest.mark.parametrize("slice_rows", [None, 5])
 def test_ranks(spark, rows, slice_rows):
     spark.conf.set("tablesmith.slice.rows", str(slice_rows or 1_000_000))
