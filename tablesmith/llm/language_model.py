@@ -1,8 +1,9 @@
 """Log-likelihood of whole documents under a recurrent language model of the corpus.
 
 1. Every word of the training documents is counted.
-2. Each partition of the training documents trains its own copy of the model,
-   once over all its text; the copies are averaged, weighted by their words.
+2. Shards of the training documents train copies of the model side by side.
+   The copies are averaged, weighted by their words, and the next, larger round
+   of shards goes on from there; every text is read once.
 3. Every document is scored from its first word to its end.
 
 The ``MEMBERS`` most frequent words are symbols of the model.  All other words
@@ -34,6 +35,9 @@ MEMBERS = 2_048
 MEMBER_CLASSES = 32
 TAIL_CLASSES = 32
 SCORE_BYTES = 20_000_000
+ROUNDS = 4
+#: Words from which one copy of the weights learns before the copies are averaged.
+SHARD_WORDS = 1_000_000
 #: The end of a document counts as a word; no other word is empty.
 END = ""
 
@@ -123,33 +127,49 @@ def average(models: DataFrame) -> DataFrame:
 
 
 def train_model(docs: DataFrame, words: Vocabulary) -> dict[str, np.ndarray]:
-    """Train on all texts; the partitions' models are summed in two steps."""
-    first = model.new_weights(words.shape, words.counts)
-    shared = docs.sparkSession.sparkContext.broadcast((words, first))
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, first = shared.value
-        w, n = {k: v.copy() for k, v in first.items()}, 0
-        seen = {k: np.zeros_like(v) for k, v in w.items()}
-        for batch in batches:
-            for piece in slices(batch):
-                _, symbols, _, _ = words.read(piece.column("text"))
-                model.train(w, seen, words.shape, symbols, int(symbols[-1]))
-                n += len(symbols)
-        if n:
-            flat = np.concatenate([w[k].ravel() for k in w]).astype(np.float64) * n
-            yield pa.RecordBatch.from_arrays([pa.array([float(n)]), pa.array([flat.tobytes()], pa.binary())], ["n", "weights"])
-
-    parts = store(docs.select("text").mapInArrow(fit, "n double, weights binary"), "partition-models")
-    groups = max(1, round(parts.count() ** 0.5))
-    summed = average(average(parts.repartition(groups)).repartition(1)).first()
-    if summed is None:
-        return first
-    flat, at, out = np.frombuffer(summed.weights, np.float64) / summed.n, 0, {}
-    for k, v in first.items():
-        out[k] = flat[at : at + v.size].reshape(v.shape).astype(np.float32)
-        at += v.size
-    return out
+    """Train on all texts, each read once, in ``ROUNDS`` rounds of twice the size each.
+
+    A round deals its texts to shards of about ``SHARD_WORDS`` words, each of
+    which trains a copy of the weights that the round before ended with; the
+    copies are averaged.  Rounds, shards and the order in them follow from the
+    rows alone, so the model does not depend on how the table is partitioned.
+    """
+    w = model.new_weights(words.shape, words.counts)
+    seen = {k: np.zeros_like(v) for k, v in w.items()}
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(words)
+    share = 2**ROUNDS - 1
+    rows = docs.select("text", F.xxhash64("doc_id", "text").alias("place"))
+    for number in range(ROUNDS):
+        start = context.broadcast((w, seen))
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, (w, seen), n = shared.value, start.value, 0
+            w, seen = ({k: v.copy() for k, v in values.items()} for values in (w, seen))
+            for batch in batches:
+                for piece in slices(batch.select(["text"])):
+                    _, symbols, _, _ = words.read(piece.column("text"))
+                    model.train(w, seen, words.shape, symbols, int(symbols[-1]))
+                    n += len(symbols)
+            if n:
+                flat = np.concatenate([v.ravel() for values in (w, seen) for v in values.values()]).astype(np.float64) * n
+                yield pa.RecordBatch.from_arrays([pa.array([float(n)]), pa.array([flat.tobytes()], pa.binary())], ["n", "weights"])
+
+        part = F.pmod("place", F.lit(share))
+        shards = max(1, round(words.total * 2**number / share / SHARD_WORDS))
+        own = rows.where((part >= 2**number - 1) & (part < 2 ** (number + 1) - 1))
+        dealt = own.repartitionById(shards, F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int")).sortWithinPartitions("place")
+        parts = store(dealt.mapInArrow(fit, "n double, weights binary"), "shard-models")
+        summed = average(average(parts.repartition(max(1, round(shards**0.5)))).repartition(1)).collect()
+        if not summed:
+            continue
+        flat, at = np.frombuffer(summed[0].weights, np.float64) / summed[0].n, 0
+        w, seen = dict(w), dict(seen)
+        for values in (w, seen):
+            for k, v in values.items():
+                values[k] = flat[at : at + v.size].reshape(v.shape).astype(np.float32)
+                at += v.size
+    return w
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

@@ -77,3 +77,12 @@ def test_model_beats_word_counts_on_held_out_documents(spark, sf001, monkeypatch
     held = [r for r in rows if r.held_out]
     gain = sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held)
     assert gain > 0.05, gain
+
+
+def test_model_does_not_depend_on_partitions(spark, sf0001, monkeypatch):
+    monkeypatch.setattr("tablesmith.llm.language_model.SHARD_WORDS", 2_000)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    few, many = ({r.doc_id: r for r in score_documents(docs.repartition(n)).collect()} for n in (1, 13))
+    assert few.keys() == many.keys()
+    assert all(math.isclose(few[i].score, many[i].score, rel_tol=1e-4) for i in few)
+    assert any(abs(r.score - r.base_score) > 0.01 * abs(r.score) for r in few.values())
