@@ -63,6 +63,18 @@ def test_late_events_join_the_right_session(spark, work):
     assert {tuple(r) for r in found.collect()} == plain_sessions(kept)
 
 
+def test_timed_out_sessions_take_no_python(spark, work, monkeypatch):
+    queries = []
+    monkeypatch.setattr(jobs, "run_available", lambda *args, run=jobs.run_available: queries.append(run(*args)))
+    events = [(1, 0, 1, "view"), (2, 5, 1, "view"), (3, 11, 1, "view"), (4, 3, 2, "view"), (5, 3, None, "view")]  # 5 minutes apart is one session
+    for batch in (events, [(9, 900, 3, "view")]):
+        arrive(spark, f"{work}/in", batch)
+        found = jobs.session_timeouts(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
+    assert {tuple(r) for r in found.collect()} == plain_sessions(events)
+    operators = {op.operatorName for q in queries for p in q.recentProgress for op in p.stateOperators}
+    assert operators and not any("Pandas" in name or "Python" in name or "flatMap" in name for name in operators), operators
+
+
 def test_late_rows_of_every_batch_are_reported(spark, work):
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
     try:
