@@ -8,7 +8,7 @@ import random
 import pytest
 
 from tablesmith.session import new_work_dir
-from tablesmith.sources.tables import ACTIVITY_SCHEMA
+from tablesmith.sources.tables import ACTIVITY_SCHEMA, INBOUND_MESSAGES_SCHEMA
 from tablesmith.streaming import jobs
 from tablesmith.streaming.batches import BatchLog
 from tablesmith.streaming.carts import abandoned_carts
@@ -75,6 +75,20 @@ def test_timed_out_sessions_take_no_python(spark, work, monkeypatch):
     assert operators and not any("Pandas" in name or "Python" in name or "flatMap" in name for name in operators), operators
 
 
+def test_interval_join_keeps_each_activity_once(spark, work, monkeypatch):
+    queries = []
+    monkeypatch.setattr(jobs, "run_available", lambda *args, run=jobs.run_available: queries.append(run(*args)))
+    arrive(spark, f"{work}/activity", [(i, i, 1, "view") for i in range(20)])
+    # Made-up messages: on the minute, within a minute and of another user.
+    texts = [f'{{"event_id": {n}, "event_time": "2025-01-01T00:{time}Z", "user_id": {user}}}' for n, (time, user) in enumerate([("05:00", 1), ("07:30", 1), ("09:00", 2)])]
+    rows = [(None, text.encode(), "t", 0, n, START, 0) for n, text in enumerate(texts)]
+    spark.createDataFrame(rows, INBOUND_MESSAGES_SCHEMA).coalesce(1).write.parquet(f"{work}/messages")
+    found = jobs.interval_join(spark, f"{work}/messages", f"{work}/activity", f"{work}/out", f"{work}/ck")
+    assert sorted((r.msg_event_id, r.activity_event_id) for r in found.collect()) == [(0, 4), (0, 5), (1, 7)]
+    joins = [op for p in queries[0].recentProgress for op in p.stateOperators if "Join" in op.operatorName]
+    assert max(op.numRowsTotal for op in joins) == 20 + 2 * 3
+
+
 def test_late_rows_of_every_batch_are_reported(spark, work):
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
     try:
