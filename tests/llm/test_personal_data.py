@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import re
 
-from tablesmith.llm.personal_data import describe_spans, document_personal_data, matches
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
+
+from tablesmith.llm.personal_data import describe_spans, document_personal_data, matches, selected
 
 
 def luhn(digits):
@@ -82,3 +85,18 @@ def test_numbers_without_strict_match_are_found(spark):
     found = [i for i in range(first, last) if spans[i].startswith("phone:12:") and spans[i].endswith(f":{len(texts[i]) - 4}")]
     assert len(found) >= 0.95 * len(missed)
     assert not any(spans[i] for i in range(last, len(texts)))
+
+
+def test_trees_learn_from_all_decided_candidates(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda self, rows, fit=GBTClassifier._fit: learnt.append(rows.count()) or fit(self, rows))
+    # Made-up numbers: phone numbers, amounts and undecided ones that look like the former.
+    kind = F.col("id") % 3
+    match = F.when(kind == 1, F.format_string("%d.50", F.col("id") + 1000)).otherwise(F.format_string("(555) 010-%05d", "id"))
+    candidates = spark.range(36_000).select(
+        F.xxhash64("id").alias("text_key"), F.lit(5).alias("start"), F.lit(20).alias("end"), match.alias("match"), F.lit("call ").alias("before"), F.lit(" ").alias("after"),
+        F.when(kind == 0, 1.0).when(kind == 1, 0.0).alias("decided"),
+    )
+    assert selected(candidates).count() == 12_000
+    held = candidates.where("decided is not null").where(F.pmod(F.xxhash64("text_key"), F.lit(4)) == 0).count()
+    assert learnt == [24_000 - held]
