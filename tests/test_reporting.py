@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tablesmith.plans import sales
 from tablesmith.plans.staff import reports_below
 
 
@@ -40,3 +41,12 @@ def drawn(seed: int) -> list[tuple]:
 def test_reports_below(spark, rows):
     got = reports_below(spark.createDataFrame(rows, "emp_id long, salary long, manager_id long"))
     assert {r["emp_id"]: (r["all_reports"], r["payroll"]) for r in got.collect()} == walked(rows)
+
+
+def test_last_touch_parses_each_field_once(spark, sf0001, monkeypatch):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+    stored = []
+    monkeypatch.setattr(sales, "store", lambda df, label, store=sales.store: stored.append(plan(df)) or store(df, label))
+    report = sales.purchase_last_touch(spark, sf0001)
+    assert [p.count("parsejson") for p in stored] == [1]
+    assert "parsejson" not in plan(report)
