@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesmith.plans import activity, documents, members
+from tablesmith.sources.tables import MEMBER_FEED_SCHEMA, MEMBERS_SCHEMA
 
 
 def american_soundex(name: str) -> str | None:
@@ -196,3 +197,20 @@ def test_one_row_per_feed_key(spark, data_root, folder):
     feed = spark.read.parquet(f"{root}/member_feed.parquet")
     assert out.exceptAll(feed).count() == 0
     assert out.count() == out.select("member_id").distinct().count() == feed.select("member_id").distinct().count()
+
+
+def test_soundex_matches_follow_the_member(spark, tmp_path):
+    """All matches of a member stand together, which keeps stored results small."""
+    # Made-up people whose names share two codes.
+    names = ["Robert", "Rupert", "Ashcraft", "Ashcroft"]
+    for table, schema, first, rows in (("members", MEMBERS_SCHEMA, 0, 40), ("member_feed", MEMBER_FEED_SCHEMA, 1000, 12)):
+        people = spark.range(first, first + rows, 1, 1).select(F.col("id").alias("member_id"), F.element_at(F.array(*map(F.lit, names)), (F.col("id") % 4 + 1).cast("int")).alias("full_name"))
+        people.select(*((F.col(f.name) if f.name in people.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema)).write.parquet(f"{tmp_path}/{table}.parquet")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = [r["member_id"] for r in members.new_member_soundex_matches(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert len(found) == 40 * 6
+    assert 1 + sum(a != b for a, b in zip(found, found[1:])) == 40
