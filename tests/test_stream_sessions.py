@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tablesmith.session import new_work_dir
+from tablesmith.session import new_work_dir, path_exists
 from tablesmith.sources.tables import ACTIVITY_SCHEMA, INBOUND_MESSAGES_SCHEMA
 from tablesmith.streaming import jobs
 from tablesmith.streaming.batches import BatchLog
@@ -127,6 +127,15 @@ def test_abandoned_carts(spark, work):
     assert ever - found  # some reports were taken back
 
 
+def test_cart_watch_remembers_no_event_ids(spark, work):
+    events = [(1, 0, 1, "add_to_cart"), (2, 0, 2, "add_to_cart"), (3, 3000, 3, "view")]
+    for more in ([], events, [(4, 60, 2, "purchase")], events):  # copies come before and after a late purchase
+        arrive(spark, f"{work}/in", events + more)
+        found = abandoned_carts(spark, f"{work}/in", f"{work}/out", f"{work}/ck", interval="0 seconds")
+    assert [r.event_id for r in found.collect()] == [1]
+    assert not path_exists(spark, f"{work}/ck/state")
+
+
 def test_batch_log_merges_old_folders(spark, work):
     log = BatchLog(spark, f"{work}/log", "n bigint", lambda rows: rows.groupBy().sum("n").toDF("n"), merge_every=3)
     assert log.read().count() == 0
