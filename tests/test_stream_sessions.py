@@ -136,6 +136,16 @@ def test_cart_watch_remembers_no_event_ids(spark, work):
     assert not path_exists(spark, f"{work}/ck/state")
 
 
+def test_running_totals_remember_only_events_that_count(spark, work):
+    rows = [(i, START, START, 1 if i % 2 else None, "view", 2.0 if i < 4 else None, None, None) for i in range(20)]
+    spark.createDataFrame(rows + rows, ACTIVITY_SCHEMA).coalesce(1).write.parquet(f"{work}/in")
+    totals = jobs.running_totals(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
+    assert [tuple(r) for r in totals.collect()] == [(1, 4.0, 2)]
+    operators = spark.read.format("state-metadata").load(f"{work}/ck").where("operatorName = 'dedupe'").collect()
+    ids = spark.read.format("statestore").option("operatorId", operators[0].operatorId).load(f"{work}/ck")
+    assert sorted(r.key.event_id for r in ids.collect()) == [1, 3]
+
+
 def test_batch_log_merges_old_folders(spark, work):
     log = BatchLog(spark, f"{work}/log", "n bigint", lambda rows: rows.groupBy().sum("n").toDF("n"), merge_every=3)
     assert log.read().count() == 0
