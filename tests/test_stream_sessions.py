@@ -10,7 +10,7 @@ import pytest
 from tablesmith.session import new_work_dir, path_exists
 from tablesmith.sources.tables import ACTIVITY_SCHEMA, INBOUND_MESSAGES_SCHEMA
 from tablesmith.streaming import jobs
-from tablesmith.streaming.batches import BatchLog
+from tablesmith.streaming.batches import BatchLog, FirstArrivals
 from tablesmith.streaming.carts import abandoned_carts
 
 START = dt.datetime(2025, 1, 1)
@@ -48,6 +48,26 @@ def test_sessions_in_any_order(spark, work):
     assert {tuple(r) for r in found.collect()} == plain_sessions(events)
 
 
+@pytest.mark.parametrize("job", [jobs.user_sessions, jobs.tumbling_counts, jobs.feature_stream])
+def test_ids_of_events_seen_take_no_memory(spark, work, monkeypatch, job):
+    queries = []
+    monkeypatch.setattr(jobs, "run_available", lambda *args, run=jobs.run_available: queries.append(run(*args)))
+    events = [(i, 10 * i, i % 3, "view") for i in range(9)]
+    for batch in (events[:5] + events[:2], events[3:], events):  # copies come in the same batch and in later ones
+        arrive(spark, f"{work}/in", batch)
+        found = job(spark, f"{work}/in", f"{work}/out", f"{work}/ck")
+    assert found.count() == 9
+    assert "events" not in found.columns or {r.events for r in found.collect()} == {1}
+    assert not [op for q in queries for p in q.recentProgress for op in p.stateOperators]
+
+
+def test_replayed_batches_find_the_same_new_rows(spark, work):
+    seen = FirstArrivals(spark, f"{work}/seen", "id")
+    for n, ids, new in [(0, [1, 1, None], [None, 1]), (1, [1, 2, None], [2]), (1, [1, 2, None], [2]), (2, [2, 3, 3], [3])]:
+        batch = spark.createDataFrame([(i, "x") for i in ids], "id bigint, v string")
+        assert sorted((r.id for r in seen.of(batch, n).collect()), key=str) == sorted(new, key=str)
+
+
 def test_late_events_join_the_right_session(spark, work):
     batches = [
         [(1, 0, 1, "view"), (2, 20, 1, "view")],
